@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftloop.operators.balance import random_split as split_rows
+from driftloop.operators.balance import smote as oversample
 from driftloop.operators.classify import binary_metrics, champion_challenger as compare
 from driftloop.operators.classify import precision_recall as pr_metrics
 from driftloop.operators.classify import roc_auc
+from driftloop.operators.models import BoostingParams, score, train_boosted_trees
+from driftloop.operators.models import feature_importance as model_importance
+from driftloop.plans.usecases import FRAUD
+from driftloop.session import lake_root, ordered_buckets
 from driftloop.sources.tables import read_table
 
 THRESHOLD = 0.9
@@ -49,3 +56,67 @@ def champion_challenger(spark: SparkSession, base: str) -> DataFrame:
     metrics = binary_metrics(shared, ["role"], threshold=THRESHOLD)
     return compare(metrics, "role", strict=True).select(
         "metric", "n_rows", "champion_value", "challenger_value", "better", "promote")
+
+
+# ------------------------------------------------------------------ the fraud model
+
+TRAIN_START, TRAIN_END, SCORE_DAY = "2024-03-01", "2024-04-28", "2024-04-29"
+# few positives: shallow trees generalise and rank the informative features first
+FRAUD_BOOSTING = BoostingParams(max_rounds=300, max_depth=3, column_sample=1.0, seed=FRAUD.seed)
+
+
+def _stamp(base: str) -> str:
+    import hashlib
+
+    return hashlib.md5(base.encode()).hexdigest()[:10]
+
+
+def training_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled card payments of the training window, with an 80/20 validation indicator."""
+    card = read_table(spark, base, "card_transactions")
+    rows = card.where(F.col("dt").between(F.lit(TRAIN_START).cast("date"), F.lit(TRAIN_END).cast("date")) &
+                      F.col("Class").isNotNull())
+    return split_rows(rows, "txn_id", FRAUD.seed, FRAUD.train_size).withColumn(
+        "is_validation", F.col("split") == "validation").withColumn("label", F.col("Class"))
+
+
+def fraud_model(spark: SparkSession, base: str):
+    """The boosted-tree fraud model of the training window, trained once and stored under the
+    lake (later calls load it)."""
+    path = f"{lake_root(spark)}/models/fraud/{_stamp(base)}/{TRAIN_START}_{TRAIN_END}"
+    try:
+        return PipelineModel.load(path)
+    except Exception:
+        model = train_boosted_trees(training_rows(spark, base), FRAUD.features, "label", "is_validation",
+                                    FRAUD_BOOSTING)
+        model.write().overwrite().save(path)
+        return model
+
+
+def batch_score(spark: SparkSession, base: str) -> DataFrame:
+    """Every payment of the scoring day with the model's fraud probability."""
+    model = fraud_model(spark, base)
+    day = read_table(spark, base, "card_transactions").where(F.col("dt") == F.lit(SCORE_DAY).cast("date"))
+    return score(model, day, FRAUD.features).select("txn_id", "dt", "Class", "pred_score")
+
+
+def feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Fraud model importances, highest first, summing to 1."""
+    pairs = model_importance(fraud_model(spark, base), FRAUD.features)
+    ranked = sorted(pairs, key=lambda p: (-p[1], p[0]))
+    return spark.createDataFrame([(f, float(v), i + 1) for i, (f, v) in enumerate(ranked)],
+                                 "feature string, importance double, rank int")
+
+
+def smote(spark: SparkSession, base: str) -> DataFrame:
+    """Fraud rows of the training window grown to the majority count with synthetic rows."""
+    card = read_table(spark, base, "card_transactions")
+    rows = card.where(F.col("dt").between(F.lit(TRAIN_START).cast("date"), F.lit(TRAIN_END).cast("date")) &
+                      F.col("Class").isNotNull())
+    complete = F.lit(True)
+    for c in FRAUD.features:
+        complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
+    one_per_txn = rows.where(complete).dropDuplicates(["txn_id"])
+    out = oversample(one_per_txn, "Class", "txn_id", FRAUD.features, None, k=5, seed=FRAUD.seed,
+                     n_buckets=ordered_buckets(spark))
+    return out.select("txn_id", "origin", "Class", *FRAUD.features)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +60,9 @@ def income_dictionary(spark: SparkSession, base: str, first_day: str = DICTIONAR
                       second_day=None) -> DataFrame:
     """Codes from a first run on ``first_day``, extended by a second run on the training day."""
     first = build_dictionary(income_day(spark, base, first_day), INCOME.categorical)
-    stored = first.select("column_name", "value", "code")
-    return build_dictionary(income_day(spark, base, second_day), INCOME.categorical, stored)
+    stored = first.select("column_name", "value", "code").persist(StorageLevel.MEMORY_AND_DISK)
+    return build_dictionary(income_day(spark, base, second_day), INCOME.categorical, stored).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 def category_dictionary(spark: SparkSession, base: str) -> DataFrame:
@@ -110,3 +112,36 @@ def class_distribution(spark: SparkSession, base: str) -> DataFrame:
     spark_rows = [r for r in spark_rows if r[1] in labels_present]
     balanced = spark.createDataFrame(spark_rows, "stage string, label int, n_rows bigint")
     return raw.unionByName(balanced)
+
+
+def prepared_day(spark: SparkSession, base: str) -> DataFrame:
+    """The training day encoded with the two-run dictionary, labelled and split."""
+    day = income_day(spark, base)
+    encoded = encode(day, income_dictionary(spark, base), INCOME.categorical)
+    labelled = add_label(encoded, INCOME.label_col, INCOME.positive)
+    return split_rows(labelled, INCOME.id_col, INCOME.seed, INCOME.train_size).persist(
+        StorageLevel.MEMORY_AND_DISK)
+
+
+def smote_nc(spark: SparkSession, base: str) -> DataFrame:
+    """The training part of the day with the minority label grown by SMOTE-NC."""
+    from driftloop.plans.classification_jobs import balance
+
+    train = prepared_day(spark, base).where(F.col("split") == "train")
+    return balance(spark, INCOME, train).select(INCOME.id_col, "origin", "label", *INCOME.features)
+
+
+def train_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Boosted trees trained on the balanced training part; validation metrics."""
+    from driftloop.operators.classify import binary_metrics
+    from driftloop.operators.models import BoostingParams, score, train_boosted_trees
+    from driftloop.plans.classification_jobs import balance
+
+    prepared = prepared_day(spark, base)
+    validation = prepared.where(F.col("split") == "validation")
+    balanced = balance(spark, INCOME, prepared.where(F.col("split") == "train"))
+    fit_rows = (balanced.select(*INCOME.features, "label", F.lit(False).alias("is_validation"))
+                .unionByName(validation.select(*INCOME.features, "label", F.lit(True).alias("is_validation"))))
+    model = train_boosted_trees(fit_rows, INCOME.features, "label", "is_validation", BoostingParams(seed=INCOME.seed))
+    scored = score(model, validation, INCOME.features)
+    return binary_metrics(scored, []).select("metric", "value", F.col("n_rows").cast("long").alias("n_rows"))
