@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from driftloop.functions.columns import series_key
 
-DAY = F.expr("INTERVAL 1 DAY")
+
+def _days(n: int) -> Column:
+    return F.make_dt_interval(F.lit(n))
 
 
 def normalize_series(snapshots: DataFrame, start: _dt.date | None, end: _dt.date | None,
@@ -53,11 +55,11 @@ def regularize_series(series: DataFrame, end: _dt.date) -> DataFrame:
     """A daily grid per series from its first observed day to ``end``; missing days are null."""
     end_ts = F.lit(_dt.datetime.combine(end, _dt.time())).cast("timestamp_ntz")
     first = series.groupBy("sku").agg(F.min("ts").alias("_first"))
-    grid = first.select("sku", F.explode(F.sequence(F.col("_first"), end_ts, DAY)).alias("ts"))
+    grid = first.select("sku", F.explode(F.sequence(F.col("_first"), end_ts, _days(1))).alias("ts"))
     return grid.join(series.select("sku", "ts", "value"), on=["sku", "ts"], how="left")
 
 
-def _days(a: Column, b: Column) -> Column:
+def _day_gap(a: Column, b: Column) -> Column:
     return F.datediff(F.to_date(a), F.to_date(b)).cast("double")
 
 
@@ -74,8 +76,8 @@ def interpolate_series(series: DataFrame) -> DataFrame:
         F.last(F.col("value"), ignorenulls=True).over(fwd).alias("_va"),
         F.last(known_ts, ignorenulls=True).over(bwd).alias("_b"),
         F.last(F.col("value"), ignorenulls=True).over(bwd).alias("_vb"))
-    between = F.col("_va") + (F.col("_vb") - F.col("_va")) * _days(F.col("ts"), F.col("_a")) / \
-        _days(F.col("_b"), F.col("_a"))
+    between = F.col("_va") + (F.col("_vb") - F.col("_va")) * _day_gap(F.col("ts"), F.col("_a")) / \
+        _day_gap(F.col("_b"), F.col("_a"))
     filled = (F.when(F.col("value").isNotNull(), F.col("value"))
               .when(F.col("_a").isNotNull() & F.col("_b").isNotNull(), between)
               .otherwise(F.coalesce(F.col("_va"), F.col("_vb"))))
@@ -107,9 +109,9 @@ def scale_series(series: DataFrame) -> DataFrame:
 def extend_horizon(series: DataFrame, horizon_days: int) -> DataFrame:
     """Append ``horizon_days`` future days after each series' last day, value null."""
     last = series.groupBy("sku").agg(F.max("ts").alias("_last"))
-    future = last.select("sku", F.explode(F.sequence(F.col("_last") + DAY,
-                                                     F.col("_last") + F.expr(f"INTERVAL {horizon_days} DAY"),
-                                                     DAY)).alias("ts"))
+    future = last.select("sku", F.explode(F.sequence(F.col("_last") + _days(1),
+                                                     F.col("_last") + _days(horizon_days),
+                                                     _days(1))).alias("ts"))
     return (series.select("sku", "ts", "value", F.lit(False).alias("is_future"))
             .unionByName(future.select("sku", "ts", F.lit(None).cast("double").alias("value"),
                                        F.lit(True).alias("is_future"))))

@@ -17,7 +17,7 @@ from driftloop.operators.league import league_upsert_series as upsert
 from driftloop.operators.windows import fit_pooled, roll_forward, scaled_train, trend_season_basis
 from driftloop.plans import forecast as P
 from driftloop.plans.usecases import SERIES
-from driftloop.session import lake_root
+from driftloop.session import cut_lineage, lake_root
 from driftloop.sources.registry import write_version
 from driftloop.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def backtest_board(forecasts: DataFrame) -> DataFrame:
 
 def chosen_models(spark: SparkSession, base: str, board: DataFrame) -> DataFrame:
     """Per series: the production model when it has not drifted, else the board's best."""
-    drift = P.drift_by_series(spark, base).select("sku", "retrain")
+    drift = cut_lineage(P.drift_by_series(spark, base), "drift").select("sku", "retrain")
     prod = P.production_runs(spark, base).select("sku", "model", "MAPE", "wMAPE")
     best = S.best_model(board, list(SERIES.allowed_models))
     reused = (drift.where(~F.col("retrain")).join(prod, on="sku", how="inner")
@@ -183,8 +183,8 @@ def forecast_rows(spark: SparkSession, base: str, winners: DataFrame) -> DataFra
 
 def forecast_best(spark: SparkSession, base: str) -> DataFrame:
     """History plus 180 forecast days per series from its chosen model refitted on all of it."""
-    board = backtest_board(backtest_rows(spark, base))
-    winners = chosen_models(spark, base, board)
+    board = cut_lineage(backtest_board(backtest_rows(spark, base)), "board")
+    winners = cut_lineage(chosen_models(spark, base, board), "winners")
     return forecast_rows(spark, base, winners)
 
 
@@ -197,13 +197,13 @@ def forecast_job(spark: SparkSession, base: str, run_date: str = SERIES.run_date
     split.write.mode("overwrite").parquet(f"{root}/interpolated")
     split.where(F.col("split") == "train").write.mode("overwrite").parquet(f"{root}/train")
     split.where(F.col("split") == "validation").write.mode("overwrite").parquet(f"{root}/validation")
-    drift = P.drift_by_series(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    drift = cut_lineage(P.drift_by_series(spark, base), "drift")
     drift.write.mode("overwrite").parquet(f"{root}/drift_report")
     drifted_split = split.join(drift.where(F.col("retrain")).select("sku"), on="sku", how="left_semi")
     forecasts = run_models(drifted_split, check_models(SERIES.allowed_models))
-    board = backtest_board(forecasts).persist(StorageLevel.MEMORY_AND_DISK)
-    board.write.mode("overwrite").parquet(f"{root}/accuracy_board")
-    winners = chosen_models(spark, base, board)
+    backtest_board(forecasts).write.mode("overwrite").parquet(f"{root}/accuracy_board")
+    board = spark.read.parquet(f"{root}/accuracy_board")
+    winners = cut_lineage(chosen_models(spark, base, board), "winners")
     result = forecast_rows(spark, base, winners)
     result.write.mode("overwrite").parquet(f"{root}/forecasts")
     stored = spark.read.parquet(f"{root}/forecasts")

@@ -10,7 +10,9 @@ read from the session so that a cluster points every job at shared storage:
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_CONF = "spark.driftloop.lake"
 BUCKETS_CONF = "spark.driftloop.orderedBuckets"
@@ -75,3 +77,18 @@ def ordered_buckets(spark: SparkSession, default: int = 256) -> int:
     """Number of value buckets used by exact ordered running sums (see operators.ordered)."""
     value = _conf(spark, BUCKETS_CONF)
     return int(value) if value else default
+
+
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` and return a frame that reads the materialised rows.
+
+    Uses a reliable ``checkpoint`` when the session names a checkpoint folder, else writes
+    a table under the lake root (shared storage on a cluster) and reads it back. Either
+    survives the loss of an executor, unlike cached blocks.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    path = f"{lake_root(spark)}/_lineage/{name}-{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
