@@ -132,3 +132,46 @@ def drift_report(spark: SparkSession, base: str) -> DataFrame:
 def fraud_drift_report(spark: SparkSession, base: str) -> DataFrame:
     """Full drift report of the card payments against the fraud model's training day."""
     return drift_check(spark, base, FRAUD).report()
+
+
+# Reference SQL (DuckDB) for the income drift kinds and Hellinger distances, compared in
+# tests. P is the training day; Q the day before the production model's run date.
+INCOME_PAIR_SQL = """
+WITH prod AS (
+  SELECT CAST(max(src_run_dt) AS DATE) - INTERVAL 1 DAY AS q_day
+  FROM model_league WHERE usecase = 'income' AND tag = 'production'),
+pair AS (
+  SELECT 'P' AS side, * FROM income_records WHERE dt = DATE '2024-04-29'
+  UNION ALL
+  SELECT 'Q' AS side, i.* FROM income_records i, prod WHERE i.dt = prod.q_day),
+cells AS (
+  SELECT side, feature, value FROM pair
+  UNPIVOT (value FOR feature IN (
+    CAST(age AS VARCHAR) AS age, workclass, CAST(education_num AS VARCHAR) AS education_num, marital_status,
+    occupation, relationship, race, sex, CAST(hours_per_week AS VARCHAR) AS hours_per_week, native_country)))
+SELECT * FROM cells WHERE value IS NOT NULL
+"""
+
+INCOME_FEATURE_KINDS_SQL = f"""
+WITH c AS ({INCOME_PAIR_SQL})
+SELECT feature, count(DISTINCT value) FILTER (WHERE side = 'P') AS distinct_p,
+  count(DISTINCT value) FILTER (WHERE side = 'Q') AS distinct_q,
+  CASE WHEN distinct_p < 50 OR distinct_q < 50
+         OR feature IN ('workclass', 'marital_status', 'occupation', 'relationship', 'race', 'sex',
+                        'native_country') THEN 'categorical' ELSE 'numerical' END AS kind
+FROM c GROUP BY feature
+"""
+
+INCOME_HELLINGER_SQL = f"""
+WITH c AS ({INCOME_PAIR_SQL}),
+counts AS (SELECT feature, value, count(*) FILTER (WHERE side = 'P') AS np,
+                  count(*) FILTER (WHERE side = 'Q') AS nq FROM c GROUP BY feature, value),
+tot AS (SELECT feature, sum(np) AS tp, sum(nq) AS tq FROM counts GROUP BY feature),
+kinds AS ({INCOME_FEATURE_KINDS_SQL})
+SELECT feature,
+  CASE WHEN tp > 0 AND tq > 0 THEN round(sqrt(sum(power(sqrt(np / tp) - sqrt(nq / tq), 2))) / sqrt(2), 6) END
+    AS hellinger
+FROM counts JOIN tot USING (feature) JOIN kinds USING (feature)
+WHERE kind = 'categorical'
+GROUP BY feature, tp, tq
+"""

@@ -219,3 +219,58 @@ def collect_shards(spark: SparkSession, base: str) -> DataFrame:
                                                                 F.col("forecast").alias(model))
         shard.write.mode("overwrite").parquet(f"{root}/model={model}")
     return spark.read.option("mergeSchema", "true").parquet(root)
+
+
+# Reference SQL (DuckDB, source tables as views) for the deterministic series queries;
+# the test suite compares the Spark results with these.
+DEDUPED_SERIES_SQL = """
+WITH rows AS (
+  SELECT project_id || '.' || dataset_id || '.' || table_id AS sku,
+         CAST(snapshot_date AS TIMESTAMP) AS ts, CAST(row_count AS DOUBLE) AS row_count, loaded_at
+  FROM table_snapshots
+  WHERE snapshot_date BETWEEN DATE '2023-06-30' AND DATE '2024-06-30')
+SELECT sku, ts, arg_max(row_count, (loaded_at, row_count)) AS value
+FROM rows WHERE sku IS NOT NULL AND sku <> '' AND row_count IS NOT NULL
+GROUP BY sku, ts
+"""
+
+INTERPOLATED_SERIES_SQL = f"""
+WITH d AS ({DEDUPED_SERIES_SQL}),
+grid AS (
+  SELECT sku, UNNEST(generate_series(min(ts), TIMESTAMP '2024-06-30', INTERVAL 1 DAY)) AS ts FROM d GROUP BY sku),
+g AS (SELECT grid.sku, grid.ts, d.value FROM grid LEFT JOIN d USING (sku, ts)),
+m AS (
+  SELECT *,
+    last_value(CASE WHEN value IS NOT NULL THEN ts END IGNORE NULLS) OVER w_f AS a,
+    last_value(value IGNORE NULLS) OVER w_f AS va,
+    last_value(CASE WHEN value IS NOT NULL THEN ts END IGNORE NULLS) OVER w_b AS b,
+    last_value(value IGNORE NULLS) OVER w_b AS vb
+  FROM g
+  WINDOW w_f AS (PARTITION BY sku ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w_b AS (PARTITION BY sku ORDER BY ts DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT sku, ts,
+  CASE WHEN value IS NOT NULL THEN value
+       WHEN a IS NOT NULL AND b IS NOT NULL
+         THEN va + (vb - va) * date_diff('day', a, ts) / date_diff('day', a, b)
+       ELSE coalesce(va, vb) END AS value
+FROM m
+"""
+
+LAST_VALUE_MAPE_SQL = f"""
+WITH s AS ({INTERPOLATED_SERIES_SQL}),
+n AS (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY ts) AS rn,
+             count(*) OVER (PARTITION BY sku) AS n FROM s),
+t AS (SELECT sku, arg_max(value, ts) AS f FROM n WHERE rn <= floor(0.8 * n) GROUP BY sku),
+v AS (SELECT n.sku, n.value AS a, t.f FROM n LEFT JOIN t USING (sku) WHERE rn > floor(0.8 * n))
+SELECT k.sku, count(v.a) AS n_points,
+  CASE WHEN count(v.a) > 0 AND count(v.f) = count(v.a) AND min(v.f) > 0
+       THEN round(100 * avg(abs(v.a - v.f) / v.f), 2) END AS mape
+FROM (SELECT DISTINCT sku FROM s) k LEFT JOIN v USING (sku)
+GROUP BY k.sku
+"""
+
+RETENTION_SQL = """
+SELECT src_run_dt, sku, tag, model FROM (
+  SELECT *, row_number() OVER (PARTITION BY sku ORDER BY src_run_dt DESC) AS rn FROM series_league)
+WHERE rn <= 7
+"""

@@ -120,3 +120,40 @@ def smote(spark: SparkSession, base: str) -> DataFrame:
     out = oversample(one_per_txn, "Class", "txn_id", FRAUD.features, None, k=5, seed=FRAUD.seed,
                      n_buckets=ordered_buckets(spark))
     return out.select("txn_id", "origin", "Class", *FRAUD.features)
+
+
+# Reference SQL (DuckDB) for the served-model metrics, compared with the Spark results in tests.
+SERVED_SCORES_SQL = """
+WITH latest AS (
+  SELECT txn_id, model_tag, arg_max(pred_score, (scored_at, log_id)) AS pred_score
+  FROM score_log WHERE pred_score IS NOT NULL GROUP BY txn_id, model_tag),
+labels AS (SELECT txn_id, max("Class") AS label FROM card_transactions WHERE "Class" IS NOT NULL GROUP BY txn_id)
+SELECT latest.*, labels.label FROM latest JOIN labels USING (txn_id)
+"""
+
+PRECISION_RECALL_SQL = f"""
+WITH s AS ({SERVED_SCORES_SQL})
+SELECT model_tag, count(*) AS n_rows,
+  count(*) FILTER (WHERE pred_score >= 0.9 AND label = 1) AS tp,
+  count(*) FILTER (WHERE pred_score >= 0.9 AND label = 0) AS fp,
+  count(*) FILTER (WHERE pred_score < 0.9 AND label = 1) AS fn,
+  coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision,
+  coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall
+FROM s GROUP BY model_tag
+"""
+
+ROC_AUC_SQL = f"""
+WITH s AS ({SERVED_SCORES_SQL}),
+p AS (SELECT model_tag, pred_score FROM s WHERE label = 1),
+n AS (SELECT model_tag, pred_score FROM s WHERE label = 0),
+pairs AS (
+  SELECT p.model_tag, sum(CASE WHEN p.pred_score > n.pred_score THEN 1.0
+                               WHEN p.pred_score = n.pred_score THEN 0.5 ELSE 0 END) AS wins
+  FROM p JOIN n USING (model_tag) GROUP BY p.model_tag),
+c AS (SELECT model_tag, count(*) FILTER (WHERE label = 1) AS positives,
+             count(*) FILTER (WHERE label = 0) AS negatives FROM s GROUP BY model_tag)
+SELECT c.model_tag, positives, negatives,
+  CASE WHEN positives > 0 AND negatives > 0 THEN wins / (positives * negatives) END AS auc,
+  CASE WHEN positives > 0 AND negatives > 0 THEN 2 * wins / (positives * negatives) - 1 END AS gini
+FROM c LEFT JOIN pairs USING (model_tag)
+"""

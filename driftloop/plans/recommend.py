@@ -196,3 +196,31 @@ def top_n_candidates_approx(spark: SparkSession, base: str) -> DataFrame:
 
 def movie_weights(spark: SparkSession, base: str, features: list[str]) -> DataFrame:
     return normalize_importance(spark, read_table(spark, base, "feature_weights"), MOVIES.usecase, features)
+
+
+# Reference SQL (DuckDB) for the stand-in retriever and ranker, compared in tests.
+POPULARITY_ACCURACY_SQL = """
+WITH train AS (SELECT * FROM movie_ratings WHERE "timestamp" < 1717200000),
+test AS (SELECT * FROM movie_ratings WHERE "timestamp" >= 1717200000 AND movie_title IS NOT NULL),
+cat AS (SELECT DISTINCT movie_title FROM movie_catalog WHERE movie_title IS NOT NULL),
+pop AS (
+  SELECT cat.movie_title, row_number() OVER (ORDER BY count(train.movie_title) DESC, cat.movie_title) AS rnk
+  FROM cat LEFT JOIN train USING (movie_title) GROUP BY cat.movie_title),
+ks AS (SELECT UNNEST([1, 5, 10, 50, 100]) AS k)
+SELECT k, (SELECT count(*) FROM test) AS n_test,
+  (SELECT count(*) FROM test JOIN pop USING (movie_title) WHERE rnk <= k) / nullif((SELECT count(*) FROM test), 0)
+    AS accuracy
+FROM ks
+"""
+
+MOVIE_MEAN_RMSE_SQL = """
+WITH train AS (SELECT * FROM movie_ratings WHERE "timestamp" < 1717200000 AND user_rating IS NOT NULL),
+test AS (SELECT * FROM movie_ratings
+         WHERE "timestamp" >= 1717200000 AND movie_title IS NOT NULL AND user_rating IS NOT NULL),
+means AS (SELECT movie_id, avg(user_rating) AS m FROM train GROUP BY movie_id)
+SELECT count(*) AS n_test,
+  sqrt(avg(power(user_rating - coalesce(m, (SELECT avg(user_rating) FROM train)), 2))) AS rmse
+FROM test LEFT JOIN means USING (movie_id)
+"""
+
+ACTIVE_USERS_SQL = "SELECT DISTINCT user_id FROM movie_ratings WHERE date = DATE '2024-06-30'"
