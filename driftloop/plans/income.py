@@ -131,10 +131,10 @@ def smote_nc(spark: SparkSession, base: str) -> DataFrame:
     return balance(spark, INCOME, train).select(INCOME.id_col, "origin", "label", *INCOME.features)
 
 
-def train_classifier(spark: SparkSession, base: str) -> DataFrame:
-    """Boosted trees trained on the balanced training part; validation metrics."""
-    from driftloop.operators.classify import binary_metrics
-    from driftloop.operators.models import BoostingParams, score, train_boosted_trees
+def fit_classifier(spark: SparkSession, base: str):
+    """The income classifier of the training day: fitted on the SMOTE-NC balanced training
+    part with early stopping on the validation part. Returns (model, validation rows)."""
+    from driftloop.operators.models import BoostingParams, train_boosted_trees
     from driftloop.plans.classification_jobs import balance
 
     prepared = prepared_day(spark, base)
@@ -143,5 +143,28 @@ def train_classifier(spark: SparkSession, base: str) -> DataFrame:
     fit_rows = (balanced.select(*INCOME.features, "label", F.lit(False).alias("is_validation"))
                 .unionByName(validation.select(*INCOME.features, "label", F.lit(True).alias("is_validation"))))
     model = train_boosted_trees(fit_rows, INCOME.features, "label", "is_validation", BoostingParams(seed=INCOME.seed))
+    return model, validation
+
+
+def train_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Boosted trees trained on the balanced training part; validation metrics."""
+    from driftloop.operators.classify import binary_metrics
+    from driftloop.operators.models import score
+
+    model, validation = fit_classifier(spark, base)
     scored = score(model, validation, INCOME.features)
     return binary_metrics(scored, []).select("metric", "value", F.col("n_rows").cast("long").alias("n_rows"))
+
+
+def shap_values(spark: SparkSession, base: str) -> DataFrame:
+    """Per-row, per-feature contributions of the income classifier on the validation rows,
+    with each feature's mean absolute contribution."""
+    import uuid
+
+    from driftloop.operators.shap import shap_values as contributions
+    from driftloop.session import lake_root
+
+    model, validation = fit_classifier(spark, base)
+    path = f"{lake_root(spark)}/models/income/explained/{uuid.uuid4().hex}"
+    model.write().overwrite().save(path)
+    return contributions(spark, model, path, validation, INCOME.features, INCOME.id_col)
