@@ -11,11 +11,12 @@ import math
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftloop.functions.columns import hash_unit
 from driftloop.operators.ordered import add_value_buckets, ordered_prefix
+from driftloop.session import cut_lineage
 
 
 def random_split(df: DataFrame, id_col: str, seed: int = 0, train_size: float = 0.8,
@@ -73,11 +74,15 @@ def _mode(values):
     return F.array_min(F.transform(F.filter(pairs, lambda p: p["n"] == top), lambda p: p["v"]))
 
 
-def _row_keys(df: DataFrame, id_col: str, features: list[str]) -> DataFrame:
-    """A unique text key per row: the id plus the copy number among identical ids."""
-    copies = Window.partitionBy(id_col).orderBy(*[F.col(c).asc_nulls_first() for c in features])
-    return df.withColumn("_key", F.concat_ws("#", F.col(id_col).cast("string"),
-                                            F.row_number().over(copies).cast("string")))
+def _row_keys(df: DataFrame, id_col: str) -> DataFrame:
+    """A unique text key per row, copies of an id included.
+
+    The rows are materialised first, so the generated part of the key is stable when a
+    task is recomputed; no window groups the copies of an id into one task.
+    """
+    fixed = cut_lineage(df, "balance-minority")
+    return fixed.withColumn("_key", F.concat_ws("#", F.col(id_col).cast("string"),
+                                               F.monotonically_increasing_id().cast("string")))
 
 
 def smote(df: DataFrame, label: str, id_col: str, numeric: list[str], categorical: list[str] | None = None,
@@ -109,8 +114,7 @@ def smote(df: DataFrame, label: str, id_col: str, numeric: list[str], categorica
     if deficit == 0:
         return original
 
-    rows = _row_keys(df.where(F.col(label) == F.lit(minority)), id_col, feats).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    rows = _row_keys(df.where(F.col(label) == F.lit(minority)), id_col).persist(StorageLevel.MEMORY_AND_DISK)
     index = dense_index(rows.select("_key"), "_key", 1, n_buckets)
     rows = rows.join(index, on="_key", how="inner").withColumnRenamed("idx", "_i").persist(
         StorageLevel.MEMORY_AND_DISK)
