@@ -121,6 +121,8 @@ def top_n_by_dot(queries: DataFrame, items: DataFrame, n: int, exclude_same_id:
     n_blocks = max(1, math.ceil(n_items * max(dim, 1) * 8 / max_block_bytes))
     rows_per_step = max(1, min(4096, (64 * 1024 * 1024) // (8 * math.ceil(n_items / n_blocks))))
     parts = []
+    # every block is scored and the per-block winners are merged below: the blocks only
+    # bound what one broadcast holds, the search still covers every item
     for b in range(n_blocks):
         block = items if n_blocks == 1 else items.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == b)
         local = block.select("id", "vec").collect()

@@ -57,3 +57,15 @@ def test_weighted_trees_add_up_to_the_margin():
     x = np.array([0.7, 0.0, 2.5])
     phi, base = ensemble_shap([(1.0, tree), (0.1, tree)], x, 3)
     assert phi.sum() + base == pytest.approx(1.1 * tree.predict(x))
+
+
+def test_contributions_of_the_trained_classifier_add_up(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from driftloop.plans.income import shap_values
+
+    rows = shap_values(spark, sf001)
+    gaps = rows.groupBy("record_id").agg(
+        (F.sum("shap_value") + F.first("expected_margin") - F.first("margin")).alias("gap"))
+    assert gaps.agg(F.max(F.abs("gap"))).first()[0] < 1e-9
+    assert rows.select("feature").distinct().count() == 10
