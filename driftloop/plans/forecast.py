@@ -17,7 +17,7 @@ from driftloop.operators.league import PRODUCTION
 from driftloop.operators.league import league_retention as keep_newest
 from driftloop.operators.league import league_upsert_series as upsert
 from driftloop.plans.usecases import SERIES
-from driftloop.session import lake_root
+from driftloop.session import cut_lineage, lake_root
 from driftloop.sources.registry import write_version
 from driftloop.sources.scans import add_months, as_date
 from driftloop.sources.scans import scan_series_window as scan_window
@@ -168,7 +168,7 @@ def previous_series_snapshot(spark: SparkSession, base: str) -> DataFrame:
 def reuse_stable_series(spark: SparkSession, base: str) -> DataFrame:
     """Series without drift keep their production model and errors; others take the new
     board's best model."""
-    drift = drift_by_series(spark, base).select("sku", "retrain")
+    drift = cut_lineage(drift_by_series(spark, base), "drift").select("sku", "retrain")
     prod = production_runs(spark, base).select("sku", "model", "MAPE", "wMAPE")
     best = best_model_per_series(spark, base)
     reused = (drift.where(~F.col("retrain")).join(prod, on="sku", how="inner")
@@ -184,8 +184,8 @@ def league_upsert_series(spark: SparkSession, base: str) -> DataFrame:
     league = read_table(spark, base, "series_league")
     drifted = drift_by_series(spark, base).where(F.col("retrain")).select("sku")
     board = best_model_per_series(spark, base).join(drifted, on="sku", how="left_semi")
-    new_rows = board.select(F.lit(UPSERT_RUN).cast("timestamp_ntz").alias("src_run_dt"), "sku", "model", "MAPE",
-                            "wMAPE")
+    new_rows = cut_lineage(board.select(F.lit(UPSERT_RUN).cast("timestamp_ntz").alias("src_run_dt"), "sku",
+                                        "model", "MAPE", "wMAPE"), "series-board")
     updated = upsert(league, new_rows, "sku")
     stored = write_version(spark, updated, f"{lake_root(spark)}/registry/series_league",
                            UPSERT_RUN.strftime("%Y%m%d%H%M%S"))
