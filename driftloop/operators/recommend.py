@@ -113,6 +113,9 @@ def top_n_by_dot(queries: DataFrame, items: DataFrame, n: int, exclude_same_id:
     item count and width); each block is broadcast once.
     """
     spark = queries.sparkSession
+    # a vector without values has no dot product: it neither asks nor answers
+    queries = queries.where(F.col("vec").isNotNull())
+    items = items.where(F.col("vec").isNotNull())
     stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
     n_items, dim = int(stats["n"] or 0), int(stats["d"] or 0)
     schema = "qid bigint, cid bigint, score double"
@@ -190,6 +193,8 @@ def approx_top_n_by_dot(queries: DataFrame, items: DataFrame, n: int, exclude_sa
     from pyspark.ml.functions import array_to_vector
 
     spark = queries.sparkSession
+    queries = queries.where(F.col("vec").isNotNull())
+    items = items.where(F.col("vec").isNotNull())
     stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
     n_items, dim = int(stats["n"] or 0), int(stats["d"] or 0)
     if n_items == 0:
