@@ -53,7 +53,7 @@ def dedupe_series(series: DataFrame, value_col: str = "row_count", order_col: st
 
 def regularize_series(series: DataFrame, end: _dt.date) -> DataFrame:
     """A daily grid per series from its first observed day to ``end``; missing days are null."""
-    end_ts = F.lit(_dt.datetime.combine(end, _dt.time())).cast("timestamp_ntz")
+    end_ts = F.lit(f"{end.isoformat()} 00:00:00").cast("timestamp_ntz")  # text: no time zone involved
     first = series.groupBy("sku").agg(F.min("ts").alias("_first"))
     grid = first.select("sku", F.explode(F.sequence(F.col("_first"), end_ts, _days(1))).alias("ts"))
     return grid.join(series.select("sku", "ts", "value"), on=["sku", "ts"], how="left")

@@ -184,8 +184,8 @@ def league_upsert_series(spark: SparkSession, base: str) -> DataFrame:
     league = read_table(spark, base, "series_league")
     drifted = drift_by_series(spark, base).where(F.col("retrain")).select("sku")
     board = best_model_per_series(spark, base).join(drifted, on="sku", how="left_semi")
-    new_rows = cut_lineage(board.select(F.lit(UPSERT_RUN).cast("timestamp_ntz").alias("src_run_dt"), "sku",
-                                        "model", "MAPE", "wMAPE"), "series-board")
+    run_col = F.lit(UPSERT_RUN.isoformat(" ")).cast("timestamp_ntz")
+    new_rows = cut_lineage(board.select(run_col.alias("src_run_dt"), "sku", "model", "MAPE", "wMAPE"), "series-board")
     updated = upsert(league, new_rows, "sku")
     stored = write_version(spark, updated, f"{lake_root(spark)}/registry/series_league",
                            UPSERT_RUN.strftime("%Y%m%d%H%M%S"))

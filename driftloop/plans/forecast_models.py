@@ -210,7 +210,8 @@ def forecast_job(spark: SparkSession, base: str, run_date: str = SERIES.run_date
     run_ts = _dt.datetime.combine(_dt.date.fromisoformat(run_date) + _dt.timedelta(days=1), _dt.time(2))
     best = S.best_model(board, list(SERIES.allowed_models)).join(
         drift.where(F.col("retrain")).select("sku"), on="sku", how="left_semi")
-    new_rows = best.select(F.lit(run_ts).cast("timestamp_ntz").alias("src_run_dt"), "sku", "model", "MAPE", "wMAPE",
+    run_col = F.lit(run_ts.isoformat(" ")).cast("timestamp_ntz")
+    new_rows = best.select(run_col.alias("src_run_dt"), "sku", "model", "MAPE", "wMAPE",
                            F.lit(f"runs/forecast/run_id={stamp}/train").alias("train_bq_path"),
                            F.lit(f"runs/forecast/run_id={stamp}/validation").alias("val_bq_path"),
                            F.lit(f"runs/forecast/run_id={stamp}/forecasts").alias("prediction_bq_path"),
