@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftloop.llm.decontaminate import find_benchmark_passages
+from driftloop.llm.language_id import fit_languages, identify_languages
+from driftloop.llm.mixing import mix_sources
 from driftloop.llm.simhash import near_duplicates
 from driftloop.llm.substring_dedup import drop_repeated_passages
 from driftloop.sources.tables import read_table
@@ -16,6 +19,31 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     return done.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Which benchmark items each document holds passages of, and how many of its words they cover."""
+    found = find_benchmark_passages(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span["last"] - span["first"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
+    """The documents repeated and shuffled so that all sources have equal shares."""
+    return mix_sources(read_table(spark, base, "documents"))
+
+
+def held_out() -> Column:
+    """The quarter of the documents that no language model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True))
+
+
+def languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of each document, by a model trained on the documents that are not held out."""
+    docs = read_table(spark, base, "documents")
+    found = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint of each document and the group of near-duplicates it belongs to."""
     done = near_duplicates(read_table(spark, base, "documents"))
