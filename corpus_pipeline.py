@@ -35,10 +35,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus; drop documents of which nothing is left."""
-    rest = drop_repeated_passages(docs).where("n_removed > 0").select("doc_id", "kept_text")
-    joined = docs.join(rest, "doc_id", "left").where("kept_text is null or kept_text <> ''")
-    cut = {"text": F.coalesce("kept_text", "text"), "n_chars": F.coalesce(F.length("kept_text").cast("bigint"), "n_chars")}
-    return joined.withColumns(cut).select(docs.columns)
+    rest = drop_repeated_passages(docs).where("n_removed = 0 or kept_text <> ''")
+    cut = {"text": F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")),
+           "n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text").cast("bigint")).otherwise(F.col("n_chars"))}
+    return rest.withColumns(cut).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -15,7 +15,7 @@ from driftloop.sources.tables import read_table
 
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of each document once passages of 20 words that stand earlier are gone."""
-    done = drop_repeated_passages(read_table(spark, base, "documents"))
+    done = drop_repeated_passages(read_table(spark, base, "documents").select("doc_id", "text"))
     return done.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 

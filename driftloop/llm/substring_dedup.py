@@ -19,8 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftloop.llm.arrays import RollingHash, covered, sliding, text_runs, word_bounds
+_MARKS = ("_leads", "_singles", "_firsts")
+_RESULTS = T.StructType().add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+
 
 class _Run:
     """The windows of a run of texts."""
@@ -64,7 +68,7 @@ def _first_level(window: int):
 
 
 def _flags(batch: pa.RecordBatch) -> np.ndarray:
-    return batch.column("leads").fill_null(False).to_numpy(zero_copy_only=False)
+    return batch.column("_leads").fill_null(False).to_numpy(zero_copy_only=False)
 
 
 def _candidates(run: _Run, singles: np.ndarray) -> np.ndarray:
@@ -79,7 +83,7 @@ def _second_level(window: int):
             ids, use = batch.column("doc_id").to_numpy(zero_copy_only=False), _flags(batch)
             for first, last, data, bounds in text_runs(batch.column("text")):
                 run = _Run(roll, data, bounds, window)
-                at = _candidates(run, _flat(batch.column("singles"), first, last))
+                at = _candidates(run, _flat(batch.column("_singles"), first, last))
                 at = at[use[first:last][run.owner[at]]]
                 if not len(at):
                     continue
@@ -98,10 +102,10 @@ def _cut(window: int):
         roll = RollingHash()
         for batch in batches:
             ids, use = batch.column("doc_id"), _flags(batch)
-            known, lists = ids.is_valid().to_numpy(zero_copy_only=False), batch.column("firsts")
+            known, lists = ids.is_valid().to_numpy(zero_copy_only=False), batch.column("_firsts")
             for first, last, data, bounds in text_runs(batch.column("text")):
                 run = _Run(roll, data, bounds, window)
-                at = _candidates(run, _flat(batch.column("singles"), first, last))
+                at = _candidates(run, _flat(batch.column("_singles"), first, last))
                 sizes = lists.slice(first, last - first).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 keep = np.repeat(run.first_word[:-1], sizes) + _flat(lists, first, last)
                 repeat = np.zeros(len(run.whole), bool)
@@ -112,11 +116,11 @@ def _cut(window: int):
                 gone = covered(np.flatnonzero(repeat), window, len(run.words))
                 sizes = np.diff(run.first_word)
                 gone |= (~lead & known[first:last] & (sizes >= window))[run.owner]
-                yield _kept(ids.slice(first, last - first), data.tobytes(), bounds, run, gone)
+                yield _kept(batch.slice(first, last - first), data.tobytes(), bounds, run, gone)
     return cut
 
 
-def _kept(ids: pa.Array, data: bytes, bounds: np.ndarray, run: _Run, gone: np.ndarray) -> pa.RecordBatch:
+def _kept(rows: pa.RecordBatch, data: bytes, bounds: np.ndarray, run: _Run, gone: np.ndarray) -> pa.RecordBatch:
     """The remaining words of each text, joined by one space."""
     removed = np.diff(np.r_[0, np.cumsum(gone)][run.first_word])
     texts = []
@@ -126,9 +130,10 @@ def _kept(ids: pa.Array, data: bytes, bounds: np.ndarray, run: _Run, gone: np.nd
             stay = ~gone[run.first_word[i]:run.first_word[i + 1]]
             words = [words[j] for j in np.flatnonzero(stay)]
         texts.append(b" ".join(words))
+    given = [name for name in rows.schema.names if name not in _MARKS]
     return pa.RecordBatch.from_arrays(
-        [ids, pa.array(np.diff(run.first_word).astype(np.int64)), pa.array(removed.astype(np.int64)),
-         pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
+        [*map(rows.column, given), pa.array(np.diff(run.first_word).astype(np.int64)), pa.array(removed.astype(np.int64)),
+         pa.array(texts, pa.binary()).cast(pa.string())], [*given, *_RESULTS.names])
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -136,25 +141,25 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Earlier means in a document of smaller ``doc_id``, or before it in the same document.
     Passages are judged on the texts as given. ``docs`` needs ``doc_id`` (an integer) and
-    ``text``; other columns are ignored. Returns ``doc_id``, ``n_words``, ``n_removed`` and
-    ``kept_text`` (the remaining words joined by one space), one row for each row given.
+    ``text``. Returns its rows and columns with ``n_words``, ``n_removed`` and ``kept_text``
+    (the remaining words joined by one space), which replace earlier columns of these names.
+    All columns travel with the text, so select the needed ones first.
 
     A null text has no words. A row without id is kept whole and hides nothing in others.
     Rows that share an id count as one document: repeated rows get the same result. Texts
     shorter than a window lose nothing. Windows are told apart by 64-bit hashes.
     """
-    base = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    leads = (base.where(F.col("doc_id").isNotNull()).groupBy(F.unhex(F.md5("text")).alias("copy"))
-             .agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct().withColumn("leads", F.lit(True)))
+    base = docs.drop(*_MARKS, *_RESULTS.names).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    leads = (base.where("doc_id is not null").groupBy(F.unhex(F.md5("text")).alias("copy")).agg(F.min("doc_id").alias("doc_id"))
+             .select("doc_id").distinct().withColumn("_leads", F.lit(True)))
     texts = base.join(leads, "doc_id", "left")
 
     singles = (texts.mapInArrow(_first_level(window), "anchor bigint, doc_id bigint, n bigint")
                .groupBy("anchor").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-               .groupBy("doc_id").agg(F.collect_list("anchor").alias("singles")))
+               .groupBy("doc_id").agg(F.collect_list("anchor").alias("_singles")))
     narrowed = texts.join(singles, "doc_id", "left")
 
     firsts = (narrowed.mapInArrow(_second_level(window), "passage bigint, doc_id bigint, start int")
               .groupBy("passage").agg(F.min(F.struct("doc_id", "start")).alias("at"))
-              .groupBy("at.doc_id").agg(F.collect_list("at.start").alias("firsts")))
-    return narrowed.join(firsts, "doc_id", "left").mapInArrow(
-        _cut(window), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
+              .groupBy("at.doc_id").agg(F.collect_list("at.start").alias("_firsts")))
+    return narrowed.join(firsts, "doc_id", "left").mapInArrow(_cut(window), T.StructType([*base.schema, *_RESULTS]))
