@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftloop.llm.decontaminate import find_benchmark_passages
+from driftloop.llm.html_text import extract_text
 from driftloop.llm.language_id import fit_languages, identify_languages
 from driftloop.llm.mixing import mix_sources
+from driftloop.llm.quality_rules import MEASURES, apply_quality_rules
 from driftloop.llm.simhash import near_duplicates
 from driftloop.llm.substring_dedup import drop_repeated_passages
+from driftloop.llm.token_counts import count_tokens
 from driftloop.sources.tables import read_table
 
 
@@ -48,3 +53,25 @@ def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint of each document and the group of near-duplicates it belongs to."""
     done = near_duplicates(read_table(spark, base, "documents"))
     return done.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality measures of each document and whether the rules keep it."""
+    done = apply_quality_rules(read_table(spark, base, "documents").select("doc_id", "text"))
+    return done.select("doc_id", *MEASURES, "base_failed", "kept")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The visible text of each web page."""
+    return extract_text(read_table(spark, base, "pages"))
+
+
+def token_counts(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 512 tokens.
+
+    ``vocabulary`` defaults to the 50,257-token byte-level file in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = count_tokens(read_table(spark, base, "documents"), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
