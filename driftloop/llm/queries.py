@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from driftloop.llm.decontaminate import find_benchmark_passages
 from driftloop.llm.html_text import extract_text
 from driftloop.llm.language_id import fit_languages, identify_languages
+from driftloop.llm.license_scan import find_licences
 from driftloop.llm.mixing import mix_sources
 from driftloop.llm.quality_rules import MEASURES, apply_quality_rules
 from driftloop.llm.simhash import near_duplicates
@@ -75,3 +76,8 @@ def token_counts(spark: SparkSession, base: str, vocabulary: str | None = None)
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counts = count_tokens(read_table(spark, base, "documents"), path)
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def licence_notices(spark: SparkSession, base: str) -> DataFrame:
+    """The licence notices in the documents, with their family."""
+    return find_licences(read_table(spark, base, "documents"))
