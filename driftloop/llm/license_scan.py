@@ -1,6 +1,6 @@
 """Find licence notices in text: a trained paragraph classifier, confirmed by templates.
 
-Each paragraph is a sparse vector of its words and word pairs. A multinomial logistic
+Each paragraph is a sparse vector of the words and word pairs it shares with the templates. A multinomial logistic
 regression with elastic-net penalty tells licence families apart from ordinary text. The
 chance a prediction needs is set on paragraphs the training did not see, and the found
 paragraph must hold most words of one of the family's templates. All of it runs as built-in
@@ -9,6 +9,8 @@ expressions and JVM transformers.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NONE = "none"
-FEATURES = 1 << 14
+FEATURES = 1 << 13
 SAMPLE = 4000
 
 # Family: sentences by which licences and notices of it are recognised.
@@ -52,23 +54,41 @@ TEMPLATES: dict[str, list[str]] = {
 FAMILIES = [NONE, *TEMPLATES]
 
 
+def _terms(text: str) -> set[str]:
+    words = re.findall(r"[^\W_]+", text.lower())
+    return {*words, *map(" ".join, zip(words, words[1:]))}
+
+
+TERMS = sorted(set().union(*(_terms(text) for texts in TEMPLATES.values() for text in texts)))
+
+
 def _words(text: str | Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """The lines of each text that hold a word: ``doc_id``, ``paragraph`` (from 0) and ``words``."""
+    """The lines of each text that hold a word: ``doc_id``, ``paragraph`` (from 0), ``line`` and ``words``."""
     lines = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    return lines.select("doc_id", "paragraph", _words("line").alias("words")).where("size(words) > 0")
+    return lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("words", _words("line"))
 
 
 def _vectors(rows: DataFrame) -> DataFrame:
-    """Count the words and neighbouring pairs of ``words`` in hashed ``features``."""
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
-    terms = rows.withColumn("terms", F.concat("words", F.filter(pairs, lambda pair: pair.isNotNull())))
+    """Mark which ``TERMS`` are words or neighbouring pairs of ``words``, in hashed ``features``."""
+    n = F.size("words") - 1
+    pairs = F.zip_with(F.slice("words", F.lit(1), n), F.slice("words", F.lit(2), n), lambda a, b: F.concat(a, F.lit(" "), b))
+    terms = rows.withColumn("terms", F.filter(F.concat("words", pairs), lambda term: term.isin(TERMS)))
     return HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="features", binary=True).transform(terms).drop("terms")
 
 
+def _overlap(family: str) -> Column:
+    """The greatest share of the words of one of the family's templates that ``words`` holds."""
+    shares = []
+    for text in TEMPLATES[family]:
+        parts = sorted(set(re.findall(r"[^\W_]+", text.lower())))
+        shares.append(F.size(F.array_intersect(F.array(*map(F.lit, parts)), "words")) / len(parts))
+    return F.array_max(F.array(*shares))
+
+
 def _templates(docs: DataFrame) -> DataFrame:
     """One row for each template: ``family`` and ``words``."""
     rows = [F.struct(F.lit(family).alias("family"), F.lit(text).alias("text")) for family, texts in TEMPLATES.items() for text in texts]
@@ -105,18 +125,16 @@ def find_licences(docs: DataFrame, overlap: float = 0.75) -> DataFrame:
     rows without id are searched like others.
     """
     lines = paragraphs(docs)
-    known = _templates(docs).groupBy("family").agg(F.collect_list("words").alias("texts"))
-    shares = F.array_max(F.transform("texts", lambda text: F.size(F.array_intersect(F.array_distinct(text), "words")) / F.size(F.array_distinct(text))))
-
     many = docs.select(F.sum(F.size(F.split("text", "\n")))).first()[0] or 1
-    part = F.pmod(F.xxhash64("words"), F.lit(1_000_000_000)) / 1e9 * F.lit(many / SAMPLE)
-    sample = lines.where(part < 2).join(F.broadcast(known)).groupBy("words").agg(F.max(shares).alias("overlap"), F.min(part).alias("part"))
-    sample = sample.where(F.col("overlap") < 0.5).cache()
+    part = F.pmod(F.xxhash64("line"), F.lit(1_000_000_000)) / 1e9 * F.lit(many / SAMPLE)
+    ordinary = F.greatest(*map(_overlap, TEMPLATES)) < 0.5
+    sample = lines.where(part < 2).dropDuplicates(["line"]).where(ordinary).withColumn("part", part).cache()
     model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.3, maxIter=40).fit(
-        _vectors(_training_rows(docs, sample.where("part < 1"))))
+        _vectors(_training_rows(docs, sample.where("part < 1"))).coalesce(2))
     least = max(0.5, _scored(model, sample.where("part >= 1").select("words")).agg(F.max("score")).first()[0] or 0.0)
     sample.unpersist()
 
     found = _scored(model, lines).where(F.col("score") > least)
-    return found.join(F.broadcast(known), "family").withColumn("overlap", shares).where(F.col("overlap") >= overlap).select(
+    held = F.coalesce(*(F.when(F.col("family") == family, _overlap(family)) for family in TEMPLATES))
+    return found.withColumn("overlap", held).where(F.col("overlap") >= overlap).select(
         "doc_id", "paragraph", "family", "score", "overlap")
