@@ -15,6 +15,7 @@ from driftloop.llm.mixing import mix_sources
 from driftloop.llm.quality_rules import MEASURES, apply_quality_rules
 from driftloop.llm.simhash import near_duplicates
 from driftloop.llm.substring_dedup import drop_repeated_passages
+from driftloop.llm.suffix_dedup import drop_repeated_bytes
 from driftloop.llm.token_counts import count_tokens
 from driftloop.sources.tables import read_table
 
@@ -81,3 +82,9 @@ def token_counts(spark: SparkSession, base: str, vocabulary: str | None = None)
 def licence_notices(spark: SparkSession, base: str) -> DataFrame:
     """The licence notices in the documents, with their family."""
     return find_licences(read_table(spark, base, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document once strings of 100 bytes that stand earlier are gone."""
+    done = drop_repeated_bytes(read_table(spark, base, "documents"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
