@@ -74,7 +74,7 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 def _vectors(rows: DataFrame) -> DataFrame:
     """Mark which ``TERMS`` are words or neighbouring pairs of ``words``, in hashed ``features``."""
-    n = F.size("words") - 1
+    n = F.greatest(F.size("words") - 1, F.lit(0))
     pairs = F.zip_with(F.slice("words", F.lit(1), n), F.slice("words", F.lit(2), n), lambda a, b: F.concat(a, F.lit(" "), b))
     terms = rows.withColumn("terms", F.filter(F.concat("words", pairs), lambda term: term.isin(TERMS)))
     return HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="features", binary=True).transform(terms).drop("terms")

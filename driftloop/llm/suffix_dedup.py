@@ -206,7 +206,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
             roll = RollingHash()
             for batch in batches:
                 for first, last, data, bounds in text_runs(batch.column("text")):
-                    yield find(_Run(roll, data, bounds, length, length // 4), _Lists(batch, first, last))
+                    yield find(_Run(roll, data, bounds, length, length // 2), _Lists(batch, first, last))
         return look
 
     base = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -221,7 +221,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
 
     pieces = (texts.mapInArrow(level(_pieces), "piece bigint, anchor bigint, doc_id bigint, start int, twice boolean")
               .groupBy("anchor", "piece").agg(F.min(F.struct("doc_id", "start")).alias("at"), F.max("twice").alias("twice")))
-    firsts = pieces.groupBy("at.doc_id").agg(F.collect_list("at.start").alias("firsts"))
+    # Both lists read all columns of the pieces, so that they share one exchange.
+    firsts = pieces.where("anchor is not null and twice is not null").groupBy("at.doc_id").agg(F.collect_list("at.start").alias("firsts"))
     settled = (pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice"), F.min("at").alias("at"))
                .where("n = 1 and not twice").groupBy("at.doc_id").agg(F.collect_list("at.start").alias("settled")))
     texts = texts.join(firsts, "doc_id", "left").join(settled, "doc_id", "left")
