@@ -41,13 +41,26 @@ def common_length(roll: RollingHash, prefix: np.ndarray, a: np.ndarray, b: np.nd
 def suffix_order(roll: RollingHash, data: np.ndarray, prefix: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Sort suffixes of ``data`` by their first ``length`` bytes; equal ones keep their order.
 
-    A merge sort whose merges are made for all runs at once: every suffix finds its place in
-    the neighbouring run by binary search.
+    The first bytes are sorted as numbers; suffixes that agree in them go on to a merge sort.
     """
-    head = np.zeros(len(starts), np.uint64)
-    for i in range(min(8, length)):
-        head = (head << np.uint64(8)) | data[starts + i]
-    order, n, width = np.arange(len(starts)), len(starts), 1
+    heads = []
+    for first in range(0, min(24, length - length % 8), 8):
+        head = np.zeros(len(starts), np.uint64)
+        for i in range(first, first + 8):
+            head = (head << np.uint64(8)) | data[starts + i]
+        heads.append(head)
+    order = np.lexsort(heads[::-1]) if heads else np.arange(len(starts))
+    tie = np.ones(max(0, len(starts) - 1), bool)
+    for head in heads:
+        tie &= head[order[1:]] == head[order[:-1]]
+    open_ = (np.r_[tie, False] | np.r_[False, tie])[:len(order)]
+    order[open_] = _merge_sorted(roll, data, prefix, starts, order[open_], length)
+    return order
+
+
+def _merge_sorted(roll: RollingHash, data: np.ndarray, prefix: np.ndarray, starts: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+    """Merge all neighbouring runs at once: each suffix finds its place in the other run by binary search."""
+    n, width = len(order), 1
     places = np.arange(n)
     while width < n:
         run = places // width
@@ -57,13 +70,10 @@ def suffix_order(roll: RollingHash, data: np.ndarray, prefix: np.ndarray, starts
         for _ in range(width.bit_length()):
             open_ = np.flatnonzero(low < high)
             middle = (low[open_] + high[open_]) // 2
-            mine, other = order[open_], order[middle]
-            before = head[other] < head[mine]
-            tie = np.flatnonzero(head[other] == head[mine])
-            a, b = starts[other[tie]], starts[mine[tie]]
+            a, b = starts[order[middle]], starts[order[open_]]
             same = common_length(roll, prefix, a, b, length)
             ends = same == length
-            before[tie] = np.where(ends, ~left[open_[tie]], data[a + same - ends] < data[b + same - ends])
+            before = np.where(ends, ~left[open_], data[a + same - ends] < data[b + same - ends])
             low[open_] = np.where(before, middle + 1, low[open_])
             high[open_] = np.where(before, high[open_], middle)
         merged = np.empty_like(order)
@@ -222,7 +232,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     pieces = (texts.mapInArrow(level(_pieces), "piece bigint, anchor bigint, doc_id bigint, start int, twice boolean")
               .groupBy("anchor", "piece").agg(F.min(F.struct("doc_id", "start")).alias("at"), F.max("twice").alias("twice")))
     # Both lists read all columns of the pieces, so that they share one exchange.
-    firsts = pieces.where("anchor is not null and twice is not null").groupBy("at.doc_id").agg(F.collect_list("at.start").alias("firsts"))
+    firsts = pieces.where("twice is not null").groupBy("at.doc_id").agg(F.collect_list("at.start").alias("firsts"))
     settled = (pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice"), F.min("at").alias("at"))
                .where("n = 1 and not twice").groupBy("at.doc_id").agg(F.collect_list("at.start").alias("settled")))
     texts = texts.join(firsts, "doc_id", "left").join(settled, "doc_id", "left")
