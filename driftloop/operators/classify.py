@@ -8,7 +8,7 @@ running sums of :mod:`driftloop.operators.ordered`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftloop.operators.ordered import add_value_buckets, ordered_prefix
@@ -81,6 +81,4 @@ def champion_challenger(metrics: DataFrame, role: str = "role", strict: bool = T
     better = (chall > champ) if strict else (chall >= champ)
     out = wide.select("metric", F.col("n_rows").cast("long").alias("n_rows"),
                       champ.alias("champion_value"), chall.alias("challenger_value"), better.alias("better"))
-    verdict = out.agg(F.min(F.col("better").cast("int")).alias("_all")).first()
-    promote = bool(verdict and verdict["_all"] == 1)
-    return out.withColumn("promote", F.lit(promote))
+    return out.withColumn("promote", F.min("better").over(Window.partitionBy(F.lit(0))))

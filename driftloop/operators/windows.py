@@ -52,8 +52,11 @@ def scaled_train(split: DataFrame) -> DataFrame:
     return rows.withColumn("scaled", scaled)
 
 
-def fit_pooled(scaled: DataFrame, n_in: int, n_out: int, multirate: bool, reg: float = 1e-3) -> np.ndarray:
-    """Coefficients ``(n_out, 1 + n_features)``: intercept first, one row per output step."""
+def fit_pooled(scaled: DataFrame, n_in: int, n_out: int, multirate: bool, reg: float = 1e-3) -> np.ndarray | None:
+    """Coefficients ``(n_out, 1 + n_features)``: intercept first, one row per output step.
+
+    None if no series has a full window to learn from; such a model forecasts nothing.
+    """
     order = Window.partitionBy("sku").orderBy("ts")
     inputs = F.array(*[F.lag("scaled", k).over(order) for k in range(n_in - 1, 0, -1)], F.col("scaled"))
     outputs = [F.lead("scaled", j).over(order).alias(f"y{j}") for j in range(1, n_out + 1)]
@@ -70,8 +73,9 @@ def fit_pooled(scaled: DataFrame, n_in: int, n_out: int, multirate: bool, reg: f
     table = windows.select(*feats, *[f"y{j}" for j in range(1, n_out + 1)])
     names = [c for c in table.columns if not c.startswith("y")]
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(table).persist()
-    if assembled.limit(1).count() == 0:
-        raise ValueError("no training windows")
+    if assembled.isEmpty():
+        assembled.unpersist()
+        return None
     coefs = []
     for j in range(1, n_out + 1):
         model = LinearRegression(featuresCol="features", labelCol=f"y{j}", solver="normal", regParam=reg,
@@ -92,7 +96,7 @@ def roll_forward(shared, n_in: int, n_out: int, multirate: bool, project: np.nda
         train = pdf.loc[pdf[horizon_col] != future_value, "value"].to_numpy(dtype=float)
         ahead = pdf.loc[pdf[horizon_col] == future_value]
         empty = pd.DataFrame({"sku": [], "model": [], "ts": [], "actual": [], "forecast": [], "info": []})
-        if len(ahead) == 0 or len(train) < n_in + n_out:
+        if coefs is None or len(ahead) == 0 or len(train) < n_in + n_out:
             return empty
         lo, hi = train.min(), train.max()
         span = hi - lo

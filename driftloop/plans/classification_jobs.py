@@ -166,29 +166,48 @@ def params_for(case: ClassificationCase) -> BoostingParams:
     return fraud_plans.FRAUD_BOOSTING if case.usecase == FRAUD.usecase else BoostingParams(seed=case.seed)
 
 
-def champion_model(spark: SparkSession, base: str, case: ClassificationCase) -> PipelineModel | None:
-    """The production model: loaded from the lake, else refitted from its recorded training
-    window (every labelled day up to its training day) and stored for later runs."""
+def save_model(spark: SparkSession, model: PipelineModel, dictionary: DataFrame | None, path: str) -> None:
+    """Store a model with the category codes it was trained on, the model last."""
+    if dictionary is not None:
+        dictionary.select("column_name", "value", "code").write.mode("overwrite").parquet(f"{path}-categories")
+    model.write().overwrite().save(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def champion_model(spark: SparkSession, base: str, case: ClassificationCase) -> tuple[PipelineModel, DataFrame | None] | None:
+    """The production model and the category codes it was trained on.
+
+    Loaded from the lake, else refitted from its recorded training window (every labelled
+    day up to its training day) and stored for later runs.
+    """
     prod = production_row(spark, base, case.usecase)
     if prod is None:
         return None
     path = f"{lake_root(spark)}/{prod['model_path']}"
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        pass
-    table = read_table(spark, base, case.table)
-    last_day = training_day(prod["src_run_dt"].date())
-    rows = table.where(F.col(case.date_col) <= F.lit(last_day)).drop(*case.excluded)
-    dictionary = None
-    if case.categorical:
-        dictionary = category_dictionary(rows, case.categorical).select("column_name", "value", "code")
-    prepared = prepare(case, rows, dictionary).where(F.col("label").isNotNull())
-    prepared = split_rows(prepared, case.id_col, case.seed, case.train_size).withColumn(
-        "is_validation", F.col("split") == "validation")
-    model = train_boosted_trees(prepared, case.features, "label", "is_validation", params_for(case))
-    model.write().overwrite().save(path)
-    return model
+    if not (_exists(spark, path) and (not case.categorical or _exists(spark, f"{path}-categories"))):
+        table = read_table(spark, base, case.table)
+        last_day = training_day(prod["src_run_dt"].date())
+        rows = table.where(F.col(case.date_col) <= F.lit(last_day)).drop(*case.excluded)
+        dictionary = None
+        if case.categorical:
+            dictionary = category_dictionary(rows, case.categorical).select("column_name", "value", "code")
+        prepared = prepare(case, rows, dictionary).where(F.col("label").isNotNull())
+        prepared = split_rows(prepared, case.id_col, case.seed, case.train_size).withColumn(
+            "is_validation", F.col("split") == "validation")
+        model = train_boosted_trees(prepared, case.features, "label", "is_validation", params_for(case))
+        save_model(spark, model, dictionary, path)
+    return PipelineModel.load(path), spark.read.parquet(f"{path}-categories") if case.categorical else None
+
+
+def own_codes(case: ClassificationCase, rows: DataFrame, dictionary: DataFrame | None) -> DataFrame | None:
+    """A model's category codes, followed by new codes for values it has not seen."""
+    if dictionary is None:
+        return None
+    return category_dictionary(rows, case.categorical, dictionary).select("column_name", "value", "code")
 
 
 def write_reports(spark: SparkSession, base: str, case: ClassificationCase, run_date: str, s: str) -> DataFrame:
@@ -244,12 +263,14 @@ def classification_train_job(spark: SparkSession, base: str, case: Classificatio
                 .unionByName(validation.select(*case.features, "label", F.lit(True).alias("is_validation"))))
     model = train_boosted_trees(fit_rows, case.features, "label", "is_validation", params_for(case))
     model_path = f"models/{case.usecase}/{s}/model"
-    model.write().overwrite().save(f"{lake_root(spark)}/{model_path}")
+    save_model(spark, model, dictionary, f"{lake_root(spark)}/{model_path}")
     champion = champion_model(spark, base, case)
     scored = score(model, validation, case.features).select(F.lit("challenger").alias("role"), "pred_score",
                                                              "label")
     if champion is not None:
-        scored = scored.unionByName(score(champion, validation, case.features).select(
+        champion, codes = champion
+        same_rows = split_rows(prepare(case, day, own_codes(case, day, codes)), case.id_col, case.seed, case.train_size)
+        scored = scored.unionByName(score(champion, same_rows.where(F.col("split") == "validation"), case.features).select(
             F.lit("champion").alias("role"), "pred_score", "label"))
     verdict = champion_challenger(binary_metrics(scored, ["role"]), "role", strict=True).select("promote").first()
     updated = promote_rows(league, new_registry_row(spark, case, ts, bool(verdict and verdict["promote"])))
@@ -266,19 +287,11 @@ def classification_predict_job(spark: SparkSession, base: str, case: Classificat
     s = stamp(ts)
     table = spark.read.schema(SCHEMAS[case.table]).parquet(table_path(base, case.table))
     day = scan_daily_partition(table, _dt.date.fromisoformat(run_date), case.excluded, case.date_col)
-    dictionary = None
-    if case.categorical:
-        stored = stored_dictionary(spark, None)
-        if stored is None:
-            prod = production_row(spark, base, case.usecase)
-            first_day = training_day(prod["src_run_dt"].date()) if prod else training_day(run_date)
-            stored = category_dictionary(table.where(F.col(case.date_col) <= F.lit(first_day)),
-                                         case.categorical).select("column_name", "value", "code")
-        dictionary = category_dictionary(day, case.categorical, stored).select("column_name", "value", "code")
-    rows = encode_categories(day, dictionary, case.categorical) if case.categorical else day
-    model = champion_model(spark, base, case)
-    if model is None:
+    champion = champion_model(spark, base, case)
+    if champion is None:
         raise ValueError(f"no production model for {case.usecase}")
+    model, codes = champion
+    rows = encode_categories(day, own_codes(case, day, codes), case.categorical) if case.categorical else day
     write_reports(spark, base, case, run_date, s)
     scored = score(model, rows, case.features).select(case.id_col, case.date_col, "pred_score")
     published = publish(spark, scored, f"{lake_root(spark)}/predictions/{case.usecase}", s)

@@ -1,8 +1,8 @@
 """Drift monitoring of daily partitions as they land, with Structured Streaming.
 
-New files of a table arrive in a landing folder. Each micro-batch is split by its days;
-every day is scored against the snapshot behind the production model and its drift
-report is written under ``<reports>/dt=<day>`` with overwrite semantics. A replayed
+New files of a table arrive in a landing folder. Each micro-batch names the days it brings
+rows of; every such day is read from the folder as a whole, scored against the snapshot
+behind the production model, and its drift report is written under ``<reports>/dt=<day>`` with overwrite semantics. A replayed
 micro-batch (after a failure, from the checkpoint) rewrites the same partitions, so the
 sink is idempotent. Only the days of a batch reach the driver; the scoring is the same
 Spark plan as the batch monitor.
@@ -23,8 +23,8 @@ from driftloop.sources.tables import SCHEMAS, read_table
 
 
 def score_batch(spark: SparkSession, base: str, case: ClassificationCase, batch: DataFrame,
-                reports: str) -> None:
-    """Write the drift report of every day present in ``batch``."""
+                landing: str, reports: str) -> None:
+    """Write the drift report of every day present in ``batch``, over all its landed rows."""
     days = [r[case.date_col] for r in batch.select(case.date_col).distinct().collect()]
     if not days:
         return
@@ -34,8 +34,9 @@ def score_batch(spark: SparkSession, base: str, case: ClassificationCase, batch:
                                       case.features)
     spec = DriftSpec(features=case.features, thresholds=case.thresholds,
                      category_threshold=case.category_threshold, n_buckets=ordered_buckets(spark))
+    landed = spark.read.schema(SCHEMAS[case.table]).parquet(landing)
     for day in sorted(days):
-        p = batch.where(F.col(case.date_col) == F.lit(day)).drop(*case.excluded)
+        p = landed.where(F.col(case.date_col) == F.lit(day)).drop(*case.excluded)
         q = (scan_daily_partition(table, q_day, case.excluded, case.date_col) if q_day is not None
              else p.where(F.lit(False)))
         report = DriftCheck(p, q, spec, importance, case.delta).report()
@@ -47,6 +48,6 @@ def start_drift_monitor(spark: SparkSession, base: str, landing: str, reports: s
     """Start the monitor: landing folder in, one drift report per landed day out."""
     stream = spark.readStream.schema(SCHEMAS[case.table]).parquet(landing)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, _epoch: score_batch(spark, base, case, batch, reports)))
+              .foreachBatch(lambda batch, _epoch: score_batch(spark, base, case, batch, landing, reports)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
