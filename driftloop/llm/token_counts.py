@@ -9,6 +9,7 @@ same symbols as merging one by one. What is left when no pair has a rank are the
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same for texts in ASCII, in classes that the faster standard library knows.
+ASCII_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
 KNOWN = 1_000_000
 
 
@@ -89,7 +92,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *merges, special = held.value
-        find = regex.compile(PATTERN).findall
+        find, find_ascii = regex.compile(PATTERN).findall, re.compile(ASCII_PATTERN).findall
         parts = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         known: dict[str, int] = {}
         for batch in batches:
@@ -97,7 +100,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
             for text in batch.column("text"):
                 text = text.as_py() or ""
                 pieces = parts.split(text)
-                tokens = [token for piece in pieces for token in find(piece)]
+                tokens = [token for piece in pieces for token in (find_ascii if piece.isascii() else find)(piece)]
                 new = list(set(tokens).difference(known))
                 if new:
                     known.update(zip(new, merged_sizes([t.encode() for t in new], *merges).tolist()))
