@@ -2,7 +2,7 @@
 
 All updates are keyed: ``key`` is the use case (one model per project) or the series,
 so one plan updates every model at once. Updates return the new registry as a
-DataFrame; :class:`driftloop.sources.registry.RegistryStore` writes it as a new version.
+DataFrame, which the caller stores.
 """
 
 from __future__ import annotations
@@ -47,6 +47,39 @@ def league_promote(league: DataFrame, new_rows: DataFrame, key: str = "usecase",
     return archived.select(*cols).unionByName(new.select(*cols))
 
 
+def apply_changes(league: DataFrame, changes: DataFrame, key: str = "usecase") -> DataFrame:
+    """The registry after the stored changes of many runs, in one plan however many there are.
+
+    ``changes`` has the league's columns, ``kind`` and ``run``. Kind 'predict' adds prediction
+    paths and jobs to the row it names. Any other kind is a training run's new row, tagged
+    with its outcome: the latest winner becomes the only production row of its key.
+    """
+    cols = league.columns
+    at = [key, "src_run_dt"]
+    trained = (changes.where("kind <> 'predict'").groupBy(*at)
+               .agg(F.max_by(F.struct(*[c for c in cols if c not in at]), F.struct("run", "kind")).alias("_new"))
+               .select(*at, "_new.*").select(*cols))
+    winner = trained.where(F.col("tag") == PRODUCTION).groupBy(key).agg(F.max("src_run_dt").alias("_winner"))
+    predicted = changes.where("kind = 'predict'").groupBy(*at).agg(
+        F.max_by(F.struct("pred_bq_path", "pred_job_id"), "run").alias("_last"),
+        F.collect_set("pred_bq_path").alias("_paths"), F.collect_set("pred_job_id").alias("_jobs"))
+    rows = (league.join(trained.select(*at), at, "left_anti").unionByName(trained)
+            .join(winner, key, "left").join(predicted, at, "left"))
+
+    def history(old: str, new: str):
+        none = F.array().cast("array<string>")
+        merged = F.array_sort(F.array_distinct(F.concat(F.coalesce(old, none), new)))
+        return F.when(F.col(new).isNull(), F.col(old)).otherwise(merged).alias(old)
+
+    changed = {
+        "tag": F.when(F.col("_winner").isNull(), F.col("tag")).when(F.col("src_run_dt") == F.col("_winner"), PRODUCTION)
+                .otherwise(ARCHIVED).alias("tag"),
+        "pred_bq_path": F.coalesce("_last.pred_bq_path", "pred_bq_path").alias("pred_bq_path"),
+        "pred_job_id": F.coalesce("_last.pred_job_id", "pred_job_id").alias("pred_job_id"),
+        "pred_bq_paths": history("pred_bq_paths", "_paths"), "pred_job_ids": history("pred_job_ids", "_jobs")}
+    return rows.select(*[changed.get(c, F.col(c)) for c in cols])
+
+
 def league_record_prediction(league: DataFrame, key_value: str, pred_path: str, job_id: str,
                              key: str = "usecase") -> DataFrame:
     """Set the latest prediction path and job on the production row of ``key_value`` and add

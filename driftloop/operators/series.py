@@ -51,11 +51,18 @@ def dedupe_series(series: DataFrame, value_col: str = "row_count", order_col: st
             .agg(F.max_by(F.col(value_col), F.struct(order_col, value_col)).alias("value")))
 
 
-def regularize_series(series: DataFrame, end: _dt.date) -> DataFrame:
-    """A daily grid per series from its first observed day to ``end``; missing days are null."""
+GRID_DAYS = {"day": "true", "week": "dayofweek(ts) = 1", "month": "day(ts) = 1"}
+
+
+def regularize_series(series: DataFrame, end: _dt.date, step: str = "day") -> DataFrame:
+    """A grid per series from its first observed day to ``end``; grid days without a value are null.
+
+    The grid holds every day, the Sundays ('week') or the first days of months ('month'); values
+    of other days are ignored.
+    """
     end_ts = F.lit(f"{end.isoformat()} 00:00:00").cast("timestamp_ntz")  # text: no time zone involved
     first = series.groupBy("sku").agg(F.min("ts").alias("_first"))
-    grid = first.select("sku", F.explode(F.sequence(F.col("_first"), end_ts, _days(1))).alias("ts"))
+    grid = first.select("sku", F.explode(F.sequence(F.col("_first"), end_ts, _days(1))).alias("ts")).where(GRID_DAYS[step])
     return grid.join(series.select("sku", "ts", "value"), on=["sku", "ts"], how="left")
 
 

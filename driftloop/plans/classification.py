@@ -14,44 +14,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftloop.operators.drift import DriftCheck, DriftSpec, normalize_importance, null_check, drift_pair
-from driftloop.operators.league import league_champion
+from driftloop.plans.registry import production_row, registry, snapshot_day
 from driftloop.plans.usecases import FRAUD, INCOME, ClassificationCase
 from driftloop.session import ordered_buckets
 from driftloop.sources.scans import scan_daily_partition, training_day
 from driftloop.sources.tables import read_table
 
 
-def production_row(spark: SparkSession, base: str, usecase: str) -> dict | None:
-    """The production registry row of a use case, or None on cold start."""
-    league = read_table(spark, base, "model_league")
-    keys = spark.createDataFrame([(usecase,)], "usecase string")
-    fields = ("src_run_dt", "model_path", "train_bq_path", "embedding_dimension")
-    row = league_champion(league, keys, "usecase", fields).first()
-    return None if row is None or row["cold_start"] else row.asDict()
+def previous_day(spark: SparkSession, base: str, usecase: str) -> _dt.date | None:
+    """The training day behind the production model of the given registry."""
+    return snapshot_day(production_row(registry(spark, base), usecase))
 
 
-def previous_day(spark: SparkSession, base: str, usecase: str) -> _dt.date | None:
-    """The training day behind the production model: its run date minus one day."""
-    row = production_row(spark, base, usecase)
-    return None if row is None else training_day(row["src_run_dt"].date())
+def drift_pair_of_days(spark: SparkSession, base: str, case: ClassificationCase, day: _dt.date,
+                       previous: _dt.date | None) -> tuple[DataFrame, DataFrame]:
+    """P (the rows of ``day``) and Q (those of the ``previous`` day, none without one)."""
+    table = read_table(spark, base, case.table)
+    p = scan_daily_partition(table, day, case.excluded, case.date_col)
+    if previous is None:
+        return p, p.where(F.lit(False))
+    return p, scan_daily_partition(table, previous, case.excluded, case.date_col)
 
 
-def drift_sides(spark: SparkSession, base: str, case: ClassificationCase,
-                run_date: str | None = None) -> tuple[DataFrame, DataFrame]:
+def drift_sides(spark: SparkSession, base: str, case: ClassificationCase) -> tuple[DataFrame, DataFrame]:
     """P (the run's training day) and Q (the production model's training day, else empty)."""
-    table = read_table(spark, base, case.table)
-    p = scan_daily_partition(table, training_day(run_date or case.run_date), case.excluded, case.date_col)
-    q_day = previous_day(spark, base, case.usecase)
-    if q_day is None:
-        q = p.where(F.lit(False))
-    else:
-        q = scan_daily_partition(table, q_day, case.excluded, case.date_col)
-    return p, q
-
-
-def drift_check(spark: SparkSession, base: str, case: ClassificationCase,
-                run_date: str | None = None) -> DriftCheck:
-    p, q = drift_sides(spark, base, case, run_date)
+    return drift_pair_of_days(spark, base, case, training_day(case.run_date), previous_day(spark, base, case.usecase))
+
+
+def check_pair(spark: SparkSession, base: str, case: ClassificationCase, p: DataFrame, q: DataFrame) -> DriftCheck:
     spec = DriftSpec(features=case.features, thresholds=case.thresholds,
                      category_threshold=case.category_threshold, n_buckets=ordered_buckets(spark))
     importance = normalize_importance(spark, read_table(spark, base, "feature_weights"),
@@ -59,6 +49,10 @@ def drift_check(spark: SparkSession, base: str, case: ClassificationCase,
     return DriftCheck(p, q, spec, importance, case.delta)
 
 
+def drift_check(spark: SparkSession, base: str, case: ClassificationCase) -> DriftCheck:
+    return check_pair(spark, base, case, *drift_sides(spark, base, case))
+
+
 # ----------------------------------------------------------------- income queries
 
 def dq_row_count(spark: SparkSession, base: str) -> DataFrame:
@@ -103,6 +97,11 @@ def drift_histogram(spark: SparkSession, base: str) -> DataFrame:
     return drift_check(spark, base, INCOME).histogram(100)
 
 
+def drift_histogram_fraud(spark: SparkSession, base: str) -> DataFrame:
+    """100-bin histograms per numerical card-payment feature and side."""
+    return drift_check(spark, base, FRAUD).histogram(100)
+
+
 def normalize_importance_fraud(spark: SparkSession, base: str) -> DataFrame:
     """Drift importances of the fraud features from the configured weights."""
     return normalize_importance(spark, read_table(spark, base, "feature_weights"), FRAUD.usecase,

@@ -2,8 +2,8 @@
 
 A training run imports the training day, prepares and balances it, checks quality and
 drift against the production model's snapshot, retrains only on drift, compares the
-challenger with the champion on the same validation rows and writes a new registry
-version. A scoring run scores the run day with the production model, reports drift and
+challenger with the champion on the same validation rows and adds itself to the
+registry. A scoring run scores the run day with the production model, reports drift and
 records the prediction in the registry. Every output is written under the run's stamp,
 so rerunning a run replaces its own output and changes nothing else.
 """
@@ -28,10 +28,11 @@ from driftloop.operators.league import league_record_prediction as record_predic
 from driftloop.operators.models import BoostingParams, score, train_boosted_trees
 from driftloop.operators.prep import binarize_label, category_dictionary, encode_categories
 from driftloop.plans import fraud as fraud_plans
-from driftloop.plans.classification import drift_check, drift_sides, production_row
+from driftloop.plans.classification import check_pair, drift_pair_of_days
+from driftloop.plans.registry import production_row, record_change, registry, run_home, snapshot_day
 from driftloop.plans.usecases import FRAUD, INCOME, ClassificationCase
 from driftloop.session import lake_root, ordered_buckets
-from driftloop.sources.registry import list_versions, read_latest, write_version
+from driftloop.sources.registry import list_versions, path_exists, write_version
 from driftloop.sources.scans import scan_daily_partition, training_day
 from driftloop.sources.snapshots import publish_snapshot as publish
 from driftloop.sources.snapshots import query_to_dataset as run_import
@@ -51,17 +52,6 @@ def stamp(ts: _dt.datetime) -> str:
     return ts.strftime("%Y%m%d%H%M%S")
 
 
-def registry(spark: SparkSession, base: str) -> DataFrame:
-    """The classifier and recommender registry as the run finds it; an absent registry is
-    created empty (with its declared schema) under the lake."""
-    path = table_path(base, "model_league")
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(fs_path):
-        return read_table(spark, base, "model_league")
-    return read_latest(spark, f"{lake_root(spark)}/registry/model_league", SCHEMAS["model_league"])
-
-
 def league_champion(spark: SparkSession, base: str) -> DataFrame:
     """The production model of each use case, or a cold start."""
     keys = spark.createDataFrame([(u,) for u in USECASES], "usecase string")
@@ -76,19 +66,22 @@ def new_registry_row(spark: SparkSession, case: ClassificationCase, ts: _dt.date
     return spark.createDataFrame([row], schema)
 
 
-def write_registry(spark: SparkSession, league: DataFrame, ts: _dt.datetime) -> DataFrame:
-    return write_version(spark, league, f"{lake_root(spark)}/registry/model_league", stamp(ts))
+def add_training_run(spark: SparkSession, league: DataFrame, case: ClassificationCase, ts: _dt.datetime, wins: bool,
+                     home: str) -> DataFrame:
+    """Store a run's new registry row; returns the rows of its use case after the run."""
+    updated = promote_rows(league, new_registry_row(spark, case, ts, wins)).where(F.col("usecase") == case.usecase)
+    record_change(updated.where(F.col("src_run_dt") == F.lit(ts.isoformat(" ")).cast("timestamp_ntz")), home, case.usecase, "train", stamp(ts))
+    return updated
 
 
 def league_promote(spark: SparkSession, base: str) -> DataFrame:
     """The fraud rows after adding the run of 2024-04-30 02:00 with the champion/challenger
-    verdict; written as a new registry version."""
+    verdict; stored as a registry change of its own."""
     ts = run_time(FRAUD.run_date)
     verdict = fraud_plans.champion_challenger(spark, base).select("promote").first()
-    league = registry(spark, base)
-    updated = promote_rows(league, new_registry_row(spark, FRAUD, ts, bool(verdict and verdict["promote"])))
-    stored = write_registry(spark, updated, ts)
-    return stored.where(F.col("usecase") == FRAUD.usecase).select("usecase", "src_run_dt", "tag")
+    home = f"{run_home(spark, base)}/served"
+    updated = add_training_run(spark, registry(spark, base, home, stamp(ts)), FRAUD, ts, bool(verdict and verdict["promote"]), home)
+    return updated.select("usecase", "src_run_dt", "tag")
 
 
 def league_record_prediction(spark: SparkSession, base: str) -> DataFrame:
@@ -129,16 +122,11 @@ def fill_medians(df: DataFrame, columns: list[str], source: DataFrame | None = N
                                          F.lit(fills[c])) for c in columns})
 
 
-def dictionary_root(spark: SparkSession) -> str:
-    return f"{lake_root(spark)}/dictionaries/income"
-
-
-def stored_dictionary(spark: SparkSession, before: str | None) -> DataFrame | None:
-    versions = [v for v in list_versions(spark, dictionary_root(spark)) if before is None or v < before]
+def stored_dictionary(spark: SparkSession, root: str, before: str) -> DataFrame | None:
+    versions = [v for v in list_versions(spark, root) if v < before]
     if not versions:
         return None
-    return spark.read.parquet(f"{dictionary_root(spark)}/version={versions[-1]}").select(
-        "column_name", "value", "code")
+    return spark.read.parquet(f"{root}/version={versions[-1]}").select("column_name", "value", "code")
 
 
 def prepare(case: ClassificationCase, day: DataFrame, dictionary: DataFrame | None) -> DataFrame:
@@ -173,22 +161,17 @@ def save_model(spark: SparkSession, model: PipelineModel, dictionary: DataFrame
     model.write().overwrite().save(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
-
+def champion_model(spark: SparkSession, base: str, case: ClassificationCase, prod: dict | None,
+                   home: str) -> tuple[PipelineModel, DataFrame | None] | None:
+    """The model of a production row and the category codes it was trained on.
 
-def champion_model(spark: SparkSession, base: str, case: ClassificationCase) -> tuple[PipelineModel, DataFrame | None] | None:
-    """The production model and the category codes it was trained on.
-
-    Loaded from the lake, else refitted from its recorded training window (every labelled
+    Loaded from where the run that made it keeps its models, else refitted from its recorded training window (every labelled
     day up to its training day) and stored for later runs.
     """
-    prod = production_row(spark, base, case.usecase)
     if prod is None:
         return None
-    path = f"{lake_root(spark)}/{prod['model_path']}"
-    if not (_exists(spark, path) and (not case.categorical or _exists(spark, f"{path}-categories"))):
+    path = f"{home}/{prod['model_path']}"
+    if not (path_exists(spark, path) and (not case.categorical or path_exists(spark, f"{path}-categories"))):
         table = read_table(spark, base, case.table)
         last_day = training_day(prod["src_run_dt"].date())
         rows = table.where(F.col(case.date_col) <= F.lit(last_day)).drop(*case.excluded)
@@ -210,14 +193,14 @@ def own_codes(case: ClassificationCase, rows: DataFrame, dictionary: DataFrame |
     return category_dictionary(rows, case.categorical, dictionary).select("column_name", "value", "code")
 
 
-def write_reports(spark: SparkSession, base: str, case: ClassificationCase, run_date: str, s: str) -> DataFrame:
-    """Drift report and quality checks of the run, written under its stamp."""
-    check = drift_check(spark, base, case, run_date)
-    report = check.report()
-    root = f"{lake_root(spark)}/reports/{case.usecase}"
-    report.write.mode("overwrite").parquet(f"{root}/drift_report/run_id={s}")
+def write_reports(spark: SparkSession, base: str, case: ClassificationCase, day: _dt.date, champion: dict | None,
+                  s: str, home: str) -> DataFrame:
+    """Drift of ``day`` against the champion's training day and quality checks, under the run's stamp."""
+    p, q = drift_pair_of_days(spark, base, case, day, snapshot_day(champion))
+    check = check_pair(spark, base, case, p, q)
+    root = f"{home}/reports/{case.usecase}"
+    check.report().write.mode("overwrite").parquet(f"{root}/drift_report/run_id={s}")
     check.row_counts().write.mode("overwrite").parquet(f"{root}/dq_row_count/run_id={s}")
-    p, q = drift_sides(spark, base, case, run_date)
     null_check(drift_pair(p, q, p.columns), p.columns).write.mode("overwrite").parquet(
         f"{root}/dq_nulls/run_id={s}")
     return spark.read.parquet(f"{root}/drift_report/run_id={s}")
@@ -226,9 +209,12 @@ def write_reports(spark: SparkSession, base: str, case: ClassificationCase, run_
 # ------------------------------------------------------------------ jobs
 
 def classification_train_job(spark: SparkSession, base: str, case: ClassificationCase,
-                             run_date: str | None = None) -> DataFrame:
-    """Train on drift, compare with the champion, update the registry."""
-    run_date = run_date or case.run_date
+                             run_date: str | None = None, home: str | None = None) -> DataFrame:
+    """Train on drift, compare with the champion, update the registry.
+
+    The run sees the registry and models that older runs left under ``home``.
+    """
+    run_date, home = run_date or case.run_date, home or run_home(spark, base)
     ts = run_time(run_date)
     s = stamp(ts)
     schema = SCHEMAS[case.table]
@@ -239,22 +225,23 @@ def classification_train_job(spark: SparkSession, base: str, case: Classificatio
 
     dictionary = None
     if case.categorical:
-        stored = stored_dictionary(spark, s)
+        root = f"{home}/dictionaries/{case.usecase}"
+        stored = stored_dictionary(spark, root, s)
         dictionary = category_dictionary(day, case.categorical, stored)
-        write_version(spark, dictionary, dictionary_root(spark), s)
+        write_version(spark, dictionary, root, s)
         dictionary = dictionary.select("column_name", "value", "code")
     prepared = split_rows(prepare(case, day, dictionary), case.id_col, case.seed, case.train_size)
     train = prepared.where(F.col("split") == "train")
     validation = prepared.where(F.col("split") == "validation")
-    balanced = balance(spark, case, train)
-    snap = f"{lake_root(spark)}/snapshots/{case.usecase}"
-    publish(spark, train, f"{snap}/train", s)
-    publish(spark, validation, f"{snap}/validation", s)
-    publish(spark, balanced, f"{snap}/balanced", s)
-
-    report = write_reports(spark, base, case, run_date, s)
+    snap = f"{home}/snapshots/{case.usecase}"
+    train = publish(spark, train, f"{snap}/train", s)
+    validation = publish(spark, validation, f"{snap}/validation", s)
+    balanced = publish(spark, balance(spark, case, train), f"{snap}/balanced", s)
+
+    league = registry(spark, base, home, s)
+    prod = production_row(league, case.usecase)
+    report = write_reports(spark, base, case, training_day(run_date), prod, s, home)
     verdict = report.select("retrain").first()
-    league = registry(spark, base)
     if not (verdict and verdict["retrain"]):
         return league.where(F.col("usecase") == case.usecase).select(
             "usecase", "src_run_dt", "tag", "model_path", "train_bq_path")
@@ -263,8 +250,8 @@ def classification_train_job(spark: SparkSession, base: str, case: Classificatio
                 .unionByName(validation.select(*case.features, "label", F.lit(True).alias("is_validation"))))
     model = train_boosted_trees(fit_rows, case.features, "label", "is_validation", params_for(case))
     model_path = f"models/{case.usecase}/{s}/model"
-    save_model(spark, model, dictionary, f"{lake_root(spark)}/{model_path}")
-    champion = champion_model(spark, base, case)
+    save_model(spark, model, dictionary, f"{home}/{model_path}")
+    champion = champion_model(spark, base, case, prod, home)
     scored = score(model, validation, case.features).select(F.lit("challenger").alias("role"), "pred_score",
                                                              "label")
     if champion is not None:
@@ -272,35 +259,59 @@ def classification_train_job(spark: SparkSession, base: str, case: Classificatio
         same_rows = split_rows(prepare(case, day, own_codes(case, day, codes)), case.id_col, case.seed, case.train_size)
         scored = scored.unionByName(score(champion, same_rows.where(F.col("split") == "validation"), case.features).select(
             F.lit("champion").alias("role"), "pred_score", "label"))
+    root = f"{home}/scores/{case.usecase}/run_id={s}"
+    scored.write.mode("overwrite").parquet(root)
+    scored = spark.read.parquet(root)
     verdict = champion_challenger(binary_metrics(scored, ["role"]), "role", strict=True).select("promote").first()
-    updated = promote_rows(league, new_registry_row(spark, case, ts, bool(verdict and verdict["promote"])))
-    stored = write_registry(spark, updated, ts)
-    return stored.where(F.col("usecase") == case.usecase).select(
+    updated = add_training_run(spark, league, case, ts, bool(verdict and verdict["promote"]), home)
+    return updated.select(
         "usecase", "src_run_dt", "tag", "model_path", "train_bq_path")
 
 
 def classification_predict_job(spark: SparkSession, base: str, case: ClassificationCase,
-                               run_date: str | None = None) -> DataFrame:
+                               run_date: str | None = None, home: str | None = None) -> DataFrame:
     """Score the run day with the production model; drift is reported, never gating."""
-    run_date = run_date or case.run_date
+    run_date, home = run_date or case.run_date, home or run_home(spark, base)
     ts = run_time(run_date)
     s = stamp(ts)
     table = spark.read.schema(SCHEMAS[case.table]).parquet(table_path(base, case.table))
     day = scan_daily_partition(table, _dt.date.fromisoformat(run_date), case.excluded, case.date_col)
-    champion = champion_model(spark, base, case)
+    league = registry(spark, base, home, s)
+    prod = production_row(league, case.usecase)
+    champion = champion_model(spark, base, case, prod, home)
     if champion is None:
         raise ValueError(f"no production model for {case.usecase}")
     model, codes = champion
     rows = encode_categories(day, own_codes(case, day, codes), case.categorical) if case.categorical else day
-    write_reports(spark, base, case, run_date, s)
+    write_reports(spark, base, case, _dt.date.fromisoformat(run_date), prod, s, home)
     scored = score(model, rows, case.features).select(case.id_col, case.date_col, "pred_score")
-    published = publish(spark, scored, f"{lake_root(spark)}/predictions/{case.usecase}", s)
+    published = publish(spark, scored, f"{home}/predictions/{case.usecase}", s)
     pred_path = f"lake.{case.usecase}.pred_{s}"
-    updated = record_prediction(registry(spark, base), case.usecase, pred_path, f"{case.usecase}-pred-{s}")
-    write_registry(spark, updated, ts)
+    marked = record_prediction(league, case.usecase, pred_path, f"{case.usecase}-pred-{s}")
+    record_change(marked.where(F.col("tag") == "production"), home, case.usecase, "predict", s)
     return published.select(case.id_col, case.date_col, "pred_score")
 
 
+def income_backfill_job(spark: SparkSession, base: str, first: str = "2024-04-24", last: str = INCOME.run_date) -> DataFrame:
+    """Replay the daily income training run over a range of dates: what each run decided.
+
+    Every run starts from the registry and models that the runs before it left. They lie in a
+    place of their own, so a replay neither sees nor changes what the daily runs stored.
+    """
+    home = f"{run_home(spark, base)}/replays/{first}"
+    day, rows = _dt.date.fromisoformat(first), []
+    while day <= _dt.date.fromisoformat(last):
+        s = stamp(run_time(day.isoformat()))
+        before = production_row(registry(spark, base, home, s), INCOME.usecase)
+        after = production_row(classification_train_job(spark, base, INCOME, day.isoformat(), home), INCOME.usecase)
+        report = spark.read.parquet(f"{home}/reports/{INCOME.usecase}/drift_report/run_id={s}").select("retrain").first()
+        champions = [row and row["src_run_dt"] for row in (before, after)]
+        rows.append((day, champions[0], bool(report and report["retrain"]), champions[0] != champions[1], champions[1]))
+        day += _dt.timedelta(days=1)
+    return spark.createDataFrame(rows, "run_date date, champion_before timestamp_ntz, retrain boolean, promoted boolean, "
+                                       "champion_after timestamp_ntz")
+
+
 def income_train_job(spark: SparkSession, base: str) -> DataFrame:
     """Daily income training run; returns the income registry rows after the run."""
     return classification_train_job(spark, base, INCOME)
@@ -324,4 +335,5 @@ def fraud_predict_job(spark: SparkSession, base: str) -> DataFrame:
 def drift_monitor_job(spark: SparkSession, base: str, run_date: str = INCOME.run_date) -> DataFrame:
     """Daily income drift monitoring: the drift report of the day, stamped by run date,
     with the quality checks beside it. Only reports."""
-    return write_reports(spark, base, INCOME, run_date, run_date.replace("-", ""))
+    return write_reports(spark, base, INCOME, training_day(run_date), production_row(registry(spark, base), INCOME.usecase),
+                         run_date.replace("-", ""), run_home(spark, base))

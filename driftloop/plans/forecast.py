@@ -64,6 +64,15 @@ def interpolate_series(spark: SparkSession, base: str) -> DataFrame:
     return S.interpolate_series(regularize_series(spark, base))
 
 
+def interpolate_series_by_step(spark: SparkSession, base: str) -> DataFrame:
+    """Each series on a weekly and on a monthly grid, its gaps filled linearly in time."""
+    _, end = window_bounds()
+    values = dedupe_series(spark, base)
+    weekly, monthly = (S.interpolate_series(S.regularize_series(values, end, step)).select(F.lit(step).alias("step"), "sku", "ts", "value")
+                       for step in ("week", "month"))
+    return weekly.unionByName(monthly)
+
+
 def temporal_split(spark: SparkSession, base: str) -> DataFrame:
     """First 80% of each series' points train, the rest validate."""
     return S.temporal_split(interpolate_series(spark, base), SERIES.train_size)

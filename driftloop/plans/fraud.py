@@ -13,6 +13,7 @@ from driftloop.operators.classify import precision_recall as pr_metrics
 from driftloop.operators.classify import roc_auc
 from driftloop.operators.models import BoostingParams, score, train_boosted_trees
 from driftloop.operators.models import feature_importance as model_importance
+from driftloop.operators.drift import DriftCheck, DriftSpec
 from driftloop.plans.usecases import FRAUD
 from driftloop.session import lake_root, ordered_buckets
 from driftloop.sources.tables import read_table
@@ -58,6 +59,30 @@ def champion_challenger(spark: SparkSession, base: str) -> DataFrame:
         "metric", "n_rows", "champion_value", "challenger_value", "better", "promote")
 
 
+def fraud_monitor_job(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly health of the served models: payments scored, quality on the labelled ones, and the
+    drift of all scores against the calendar week before."""
+    card = read_table(spark, base, "card_transactions")
+    week = F.date_trunc("week", "dt").cast("date").alias("week")
+    paid = card.groupBy("txn_id").agg(F.min("dt").alias("dt"), F.max("Class").cast("int").alias("label")).select("txn_id", week, "label")
+    scores = (read_table(spark, base, "score_log").where(F.col("pred_score").isNotNull()).groupBy("txn_id", "model_tag")
+              .agg(F.max_by("pred_score", F.struct("scored_at", "log_id")).alias("pred_score")).join(paid, "txn_id"))
+    keys = ["week", "model_tag"]
+    labelled = scores.where(F.col("label").isNotNull())
+    next_week = scores.withColumn("week", F.date_add("week", 7))
+    spec = DriftSpec(features=["pred_score"], thresholds=FRAUD.thresholds, category_threshold=0, by=keys,
+                     n_buckets=ordered_buckets(spark))
+    drift = DriftCheck(scores, next_week, spec, None, FRAUD.delta).emd().select(*keys, F.col("emd").alias("score_drift"))
+    tags = F.explode(F.array(F.lit("champion"), F.lit("challenger"))).alias("model_tag")
+    n = scores.groupBy(*keys).agg(F.count("*").alias("n_scored"), F.count("label").alias("n_labelled"))
+    rows = paid.groupBy("week").agg(F.count("*").alias("n_transactions")).select("week", tags, "n_transactions")
+    for part in (n, pr_metrics(labelled, keys, threshold=THRESHOLD).select(*keys, "precision", "recall"),
+                 roc_auc(labelled, keys).select(*keys, "auc", "gini"), drift):
+        rows = rows.join(part, keys, "left")
+    return rows.select(*keys, "n_transactions", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("n_scored", "n_labelled")],
+                       *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("precision", "recall")], "auc", "gini", "score_drift")
+
+
 # ------------------------------------------------------------------ the fraud model
 
 TRAIN_START, TRAIN_END, SCORE_DAY = "2024-03-01", "2024-04-28", "2024-04-29"

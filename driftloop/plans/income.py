@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,10 +116,27 @@ def class_distribution(spark: SparkSession, base: str) -> DataFrame:
     return raw.unionByName(balanced)
 
 
-def prepared_day(spark: SparkSession, base: str) -> DataFrame:
-    """The training day encoded with the two-run dictionary, labelled and split."""
-    day = income_day(spark, base)
-    encoded = encode(day, income_dictionary(spark, base), INCOME.categorical)
+def tidy_records(rows: DataFrame) -> DataFrame:
+    """A cleaning step for income records: spaces and the final '.' of the bracket go, '?' is
+    missing, and one row is kept per record with a bracket."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    trimmed = rows.withColumns({c: F.nullif(F.trim(c), F.lit("?")) for c in texts})
+    bracket = F.regexp_replace(INCOME.label_col, r"\.\z", "")
+    return (trimmed.withColumn(INCOME.label_col, bracket).where(F.col(INCOME.label_col).isNotNull())
+            .dropDuplicates([INCOME.id_col]))
+
+
+def prepare_with_user_step(spark: SparkSession, base: str,
+                           step: Callable[[DataFrame], DataFrame] = tidy_records) -> DataFrame:
+    """The training day's features after the caller's cleaning ``step``, with the 0/1 label formed last."""
+    labelled = add_label(step(select_features(spark, base)), INCOME.label_col, INCOME.positive)
+    return labelled.select(INCOME.id_col, *INCOME.features, "label")
+
+
+def prepared_day(spark: SparkSession, base: str, day=None, dictionary: DataFrame | None = None) -> DataFrame:
+    """A day (default the training day) encoded with the two-run dictionary, labelled and split."""
+    dictionary = income_dictionary(spark, base, second_day=day) if dictionary is None else dictionary
+    encoded = encode(income_day(spark, base, day), dictionary, INCOME.categorical)
     labelled = add_label(encoded, INCOME.label_col, INCOME.positive)
     return split_rows(labelled, INCOME.id_col, INCOME.seed, INCOME.train_size).persist(
         StorageLevel.MEMORY_AND_DISK)
@@ -131,19 +150,54 @@ def smote_nc(spark: SparkSession, base: str) -> DataFrame:
     return balance(spark, INCOME, train).select(INCOME.id_col, "origin", "label", *INCOME.features)
 
 
-def fit_classifier(spark: SparkSession, base: str):
-    """The income classifier of the training day: fitted on the SMOTE-NC balanced training
-    part with early stopping on the validation part. Returns (model, validation rows)."""
-    from driftloop.operators.models import BoostingParams, train_boosted_trees
+def fit_classifier(spark: SparkSession, base: str, day=None):
+    """The income classifier of a day (default the training day): fitted on the SMOTE-NC balanced
+    training part, stopping with patience on the validation part. Returns the model, the
+    validation rows, the validation AUC of each round and the best round."""
+    from driftloop.operators.models import BoostingParams, boost_with_patience
     from driftloop.plans.classification_jobs import balance
 
-    prepared = prepared_day(spark, base)
+    prepared = prepared_day(spark, base, day)
     validation = prepared.where(F.col("split") == "validation")
     balanced = balance(spark, INCOME, prepared.where(F.col("split") == "train"))
     fit_rows = (balanced.select(*INCOME.features, "label", F.lit(False).alias("is_validation"))
                 .unionByName(validation.select(*INCOME.features, "label", F.lit(True).alias("is_validation"))))
-    model = train_boosted_trees(fit_rows, INCOME.features, "label", "is_validation", BoostingParams(seed=INCOME.seed))
-    return model, validation
+    model, scores, best = boost_with_patience(fit_rows, INCOME.features, "label", "is_validation",
+                                              BoostingParams(seed=INCOME.seed))
+    return model, validation, scores, best
+
+
+def training_rounds(spark: SparkSession, base: str) -> DataFrame:
+    """Validation AUC after every boosting round of the income classifier, and which round was kept."""
+    _, _, scores, best = fit_classifier(spark, base)
+    return spark.createDataFrame([(i, auc, i == best) for i, auc in enumerate(scores, 1)],
+                                 "round int, val_auc double, is_best boolean")
+
+
+def income_evaluation_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Scores of the income champion and of a new model on the same validation rows, and whether
+    the new model wins. The champion is refitted on its own day and keeps its own category codes.
+    Both score tables are kept under the run's stamp."""
+    from driftloop.operators.classify import binary_metrics, champion_challenger
+    from driftloop.operators.models import score
+    from driftloop.plans.classification_jobs import own_codes, run_time, stamp
+    from driftloop.plans.registry import run_home
+
+    model, validation, _, _ = fit_classifier(spark, base)
+    sides = {"challenger": score(model, validation, INCOME.features)}
+    before = previous_day(spark, base, INCOME.usecase)
+    if before is not None:
+        champion = fit_classifier(spark, base, before)[0]
+        codes = own_codes(INCOME, income_day(spark, base), income_dictionary(spark, base, second_day=before))
+        same_rows = prepared_day(spark, base, dictionary=codes).where(F.col("split") == "validation")
+        sides["champion"] = score(champion, same_rows, INCOME.features)
+    root = f"{run_home(spark, base)}/evaluation/{INCOME.usecase}/run_id={stamp(run_time(INCOME.run_date))}"
+    for role in ("champion", "challenger"):
+        rows = sides.get(role, sides["challenger"].where(F.lit(False)))
+        rows.select(INCOME.id_col, "label", "pred_score").write.mode("overwrite").parquet(f"{root}/role={role}")
+    scored = spark.read.schema(f"{INCOME.id_col} bigint, label int, pred_score double, role string").parquet(root)
+    verdict = champion_challenger(binary_metrics(scored, ["role"]), "role").select("promote").first()
+    return scored.select("role", INCOME.id_col, "label", "pred_score", F.lit(bool(verdict and verdict["promote"])).alias("promote"))
 
 
 def train_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -151,7 +205,7 @@ def train_classifier(spark: SparkSession, base: str) -> DataFrame:
     from driftloop.operators.classify import binary_metrics
     from driftloop.operators.models import score
 
-    model, validation = fit_classifier(spark, base)
+    model, validation, _, _ = fit_classifier(spark, base)
     scored = score(model, validation, INCOME.features)
     return binary_metrics(scored, []).select("metric", "value", F.col("n_rows").cast("long").alias("n_rows"))
 
@@ -164,7 +218,7 @@ def shap_values(spark: SparkSession, base: str) -> DataFrame:
     from driftloop.operators.shap import shap_values as contributions
     from driftloop.session import lake_root
 
-    model, validation = fit_classifier(spark, base)
+    model, validation, _, _ = fit_classifier(spark, base)
     path = f"{lake_root(spark)}/models/income/explained/{uuid.uuid4().hex}"
     model.write().overwrite().save(path)
     return contributions(spark, model, path, validation, INCOME.features, INCOME.id_col)

@@ -14,7 +14,7 @@ from driftloop.operators.classify import champion_challenger as compare
 from driftloop.operators.drift import DriftCheck, DriftSpec, normalize_importance
 from driftloop.operators.prep import standardize as zscore
 from driftloop.operators.recommend import approx_top_n_by_dot, dense_index, hit_rates, popularity, top_n_by_dot
-from driftloop.plans.classification import production_row
+from driftloop.plans.registry import production_row, registry
 from driftloop.plans.usecases import MOVIES
 from driftloop.session import ordered_buckets
 from driftloop.sources.scans import active_users as distinct_users
@@ -158,7 +158,7 @@ def drift_gate_multi(spark: SparkSession, base: str) -> DataFrame:
     """Retrain unless both the active-user set and the catalog pass their drift checks."""
     r = ratings(spark, base)
     p_users = r.where(F.col("date") == F.lit(MOVIES.run_date).cast("date")).select("user_id").distinct()
-    prod = production_row(spark, base, MOVIES.usecase)
+    prod = production_row(registry(spark, base), MOVIES.usecase)
     if prod is None:
         q_users = p_users.where(F.lit(False))
     else:

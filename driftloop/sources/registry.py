@@ -18,6 +18,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store the path names."""
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def list_versions(spark: SparkSession, root: str) -> list[str]:
     """Stamps of the complete versions under ``root``, oldest first."""
     fs, jroot = _fs(spark, root)

@@ -61,3 +61,11 @@ def test_best_model_ties_and_nulls(spark):
     board = spark.createDataFrame(rows, "sku string, model string, MAPE double, wMAPE double")
     got = {r["sku"]: r["model"] for r in S.best_model(board, ["m1", "m2"]).collect()}
     assert got == {"a": "m1", "b": "m2", "c": "m1"}
+
+
+def test_monthly_grid_ignores_other_days(spark):
+    day = lambda month, number: dt.datetime(2024, month, number)
+    rows = spark.createDataFrame([("s", day(1, 1), 0.0), ("s", day(1, 20), 500.0), ("s", day(3, 1), 60.0)],
+                                 "sku string, ts timestamp_ntz, value double")
+    got = S.interpolate_series(S.regularize_series(rows, dt.date(2024, 4, 2), "month")).orderBy("ts").collect()
+    assert [(r["ts"].month, r["value"]) for r in got] == [(1, 0.0), (2, 31.0), (3, 60.0), (4, 60.0)]
