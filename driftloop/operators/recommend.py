@@ -1,10 +1,8 @@
 """Two-stage recommendation: vocabularies, retrieval by dot product, accuracy, re-ranking.
 
-Top-N retrieval is a blocked matrix product: the item side is cut into chunks whose size
-is checked against a byte budget, each chunk is broadcast once, and every partition of
-query vectors scores its rows against it with NumPy and keeps a local top N. Chunk
-results are merged with a window over at most ``N * chunks`` rows per query. No pair of
-ids is ever materialised as a row.
+Top-N retrieval is a blocked matrix product: blocks of queries are joined with the blocks of
+the item clusters they visit, and each pair of blocks is scored with NumPy and keeps a local
+top N. Items stay on the executors, and no pair of ids is ever materialised as a row.
 """
 
 from __future__ import annotations
@@ -14,12 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftloop.operators.ordered import add_value_buckets, ordered_prefix
+from driftloop.session import cut_lineage
 
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+BLOCK_ROWS = 512
+FIT_ROWS = 100_000
 
 
 def dense_index(ids: DataFrame, id_col: str, start: int = 1, n_buckets: int = 64) -> DataFrame:
@@ -71,151 +72,130 @@ def hit_rates(test: DataFrame, ranks: DataFrame, ks: tuple[int, ...], by: list[s
                        F.when(F.col("n_test") > 0, F.col("hits") / F.col("n_test")).alias("accuracy"))
 
 
-def _top_n_block(shared, n: int, exclude_same: bool, rows_per_step: int):
-    """A mapInPandas body scoring query batches against one broadcast block of items."""
+def _best_per_query(n: int, exclude_same: bool):
+    """A mapInArrow body: scores of a block of queries against a block of items, the best ``n`` per query."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        order_ids, matrix = shared.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            q_ids = pdf["qid"].to_numpy()
-            q_mat = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["qvec"]])
-            for s in range(0, len(q_ids), rows_per_step):
-                qi = q_ids[s:s + rows_per_step]
-                scores = q_mat[s:s + rows_per_step] @ matrix.T
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = [batch.column(name) for name in ("qids", "qvecs", "ids", "vecs")]
+            for row in range(batch.num_rows):
+                qids, qvecs, ids, vecs = (np.asarray(block[row].values) for block in blocks)
+                scores = qvecs.reshape(len(qids), -1) @ vecs.reshape(len(ids), -1).T
                 if exclude_same:
-                    scores[qi[:, None] == order_ids[None, :]] = -np.inf
-                out_q, out_c, out_s = [], [], []
-                take = min(n, scores.shape[1])
-                if take == 0:
-                    continue
-                kth = np.partition(scores, -take, axis=1)[:, -take]
-                for r in range(scores.shape[0]):
-                    cand = np.nonzero(scores[r] >= kth[r])[0]
-                    cand = cand[np.isfinite(scores[r, cand])]
-                    pick = cand[np.lexsort((order_ids[cand], -scores[r, cand]))][:take]
-                    out_q.extend([qi[r]] * len(pick))
-                    out_c.extend(order_ids[pick].tolist())
-                    out_s.extend(scores[r, pick].tolist())
-                yield pd.DataFrame({"qid": out_q, "cid": out_c, "score": out_s})
+                    scores[qids[:, None] == ids[None, :]] = -np.inf
+                take = min(n, len(ids))
+                least = np.partition(scores, -take, axis=1)[:, -take]
+                q, i = np.nonzero((scores >= least[:, None]) & np.isfinite(scores))
+                order = np.lexsort((ids[i], -scores[q, i], q))
+                q, i = q[order], i[order]
+                best = np.arange(len(q)) - np.searchsorted(q, q) < take
+                q, i = q[best], i[best]
+                yield pa.RecordBatch.from_arrays([pa.array(qids[q]), pa.array(ids[i]), pa.array(scores[q, i])],
+                                                 ["qid", "cid", "score"])
 
     return run
 
 
-def top_n_by_dot(queries: DataFrame, items: DataFrame, n: int, exclude_same_id: bool = False,
-                 max_block_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Exact top ``n`` items per query by dot product in double precision.
+def _blocks(rows: DataFrame, ids: str, vecs: str) -> DataFrame:
+    """Pack the vectors of each cluster into blocks of about ``BLOCK_ROWS`` rows."""
+    sizes = rows.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_n"))
+    block = F.pmod(F.xxhash64("id", "vec"), F.col("_n")).alias("_block")
+    return (rows.join(sizes, "cluster").groupBy("cluster", block)
+            .agg(F.collect_list("id").alias(ids), F.flatten(F.collect_list("vec")).alias(vecs)).drop("_block"))
 
-    ``queries`` and ``items`` are ``(id bigint, vec array<float|double>)``. Returns
-    ``(qid, rank, cid, score)``, rank 1 for the highest score, ties by the smaller item id.
-    The item side is cut into blocks of at most ``max_block_bytes`` (checked from the
-    item count and width); each block is broadcast once.
-    """
-    spark = queries.sparkSession
-    # a vector without values has no dot product: it neither asks nor answers
-    queries = queries.where(F.col("vec").isNotNull())
-    items = items.where(F.col("vec").isNotNull())
-    stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
-    n_items, dim = int(stats["n"] or 0), int(stats["d"] or 0)
-    schema = "qid bigint, cid bigint, score double"
-    if n_items == 0:
-        return spark.createDataFrame([], "qid bigint, rank int, cid bigint, score double")
-    n_blocks = max(1, math.ceil(n_items * max(dim, 1) * 8 / max_block_bytes))
-    rows_per_step = max(1, min(4096, (64 * 1024 * 1024) // (8 * math.ceil(n_items / n_blocks))))
-    parts = []
-    # every block is scored and the per-block winners are merged below: the blocks only
-    # bound what one broadcast holds, the search still covers every item
-    for b in range(n_blocks):
-        block = items if n_blocks == 1 else items.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == b)
-        local = block.select("id", "vec").collect()
-        if not local:
-            continue
-        ids = np.array([r["id"] for r in local], dtype=np.int64)
-        mat = np.array([np.asarray(r["vec"], dtype=np.float64) for r in local])
-        shared = spark.sparkContext.broadcast((ids, mat))
-        body = _top_n_block(shared, n, exclude_same_id, rows_per_step)
-        parts.append(queries.select(F.col("id").alias("qid"), F.col("vec").alias("qvec")).mapInPandas(body, schema))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    order = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
-    ranked = merged.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.where(F.col("rank") <= n).select("qid", "rank", "cid", "score")
 
+def _visits(shared, first: bool, most: int):
+    """A mapInPandas body: the clusters that a query visits.
+
+    The ``first`` visit goes to the cluster of the highest bound. The others are those, up to
+    ``most``, whose bound reaches the query's n-th score so far (``least``).
+    """
 
-def _probe_block(shared, n: int, max_probes: int, exclude_same: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        order_ids, matrix, members, centroids, radii = shared.value
-        for pdf in batches:
-            if pdf.empty:
+        numbers, centres, radii = shared.value
+        for rows in batches:
+            if rows.empty:
                 continue
-            out_q, out_c, out_s = [], [], []
-            for qid, qvec in zip(pdf["qid"].to_numpy(), pdf["qvec"]):
-                q = np.asarray(qvec, dtype=np.float64)
-                bound = centroids @ q + np.linalg.norm(q) * radii
-                visit = np.argsort(-bound, kind="stable")
-                best_s = np.empty(0)
-                best_i = np.empty(0, dtype=np.int64)
-                for step, c in enumerate(visit):
-                    if step >= max_probes or (len(best_s) >= n and bound[c] < best_s[n - 1]):
-                        break
-                    cand = members[c]
-                    if exclude_same:
-                        cand = cand[order_ids[cand] != qid]
-                    if cand.size == 0:
-                        continue
-                    best_s = np.concatenate([best_s, matrix[cand] @ q])
-                    best_i = np.concatenate([best_i, cand])
-                    keep = np.lexsort((order_ids[best_i], -best_s))[:n]
-                    best_s, best_i = best_s[keep], best_i[keep]
-                out_q.extend([qid] * len(best_i))
-                out_c.extend(order_ids[best_i].tolist())
-                out_s.extend(best_s.tolist())
-            yield pd.DataFrame({"qid": out_q, "cid": out_c, "score": out_s})
+            q = np.stack(rows["vec"].to_numpy()).astype(np.float64)
+            bound = q @ centres.T + np.linalg.norm(q, axis=1)[:, None] * radii
+            order = np.argsort(-bound, axis=1, kind="stable")
+            if first:
+                yield rows[["id", "vec"]].assign(cluster=numbers[order[:, 0]])
+                continue
+            slack = 1e-9 * (1 + np.abs(bound))
+            open_ = bound + slack >= rows["least"].fillna(-np.inf).to_numpy()[:, None]
+            place = np.argsort(order, axis=1)
+            at, cluster = np.nonzero(open_ & (place > 0) & (place < most))
+            yield rows[["id", "vec"]].iloc[at].assign(cluster=numbers[cluster])
 
     return run
 
 
-def approx_top_n_by_dot(queries: DataFrame, items: DataFrame, n: int, exclude_same_id: bool = False,
-                        n_clusters: int | None = None, max_probe_share: float = 1.0, seed: int = 0,
-                        max_block_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Top ``n`` by dot product through an inverted-file index.
-
-    Items are clustered with MLlib's k-means (a distributed fit). A query visits clusters
-    in decreasing order of the bound ``q . c + |q| * radius`` and stops when no unvisited
-    cluster can beat its current n-th score, so the result equals the exact search while
-    scoring only the clusters that matter. ``max_probe_share`` caps the clusters visited,
-    trading recall for speed. Scores are exact. The index (items grouped by cluster,
-    centroids, radii) is size-checked and broadcast once.
-    """
+def _clustered(items: DataFrame, k: int, seed: int) -> DataFrame:
+    """Items with the nearest of ``k`` centres, which are fitted on at most about ``FIT_ROWS`` of them."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    if k == 1:
+        return items.withColumn("cluster", F.lit(0))
+    featured = items.withColumn("features", array_to_vector("vec"))
+    sample = featured.sample(min(1.0, FIT_ROWS / max(1, items.count())), seed)
+    return KMeans(k=k, seed=seed, predictionCol="cluster").fit(sample).transform(featured).drop("features")
+
+
+def top_n_by_dot(queries: DataFrame, items: DataFrame, n: int, exclude_same_id: bool = False,
+                 n_clusters: int | None = None, max_probe_share: float = 1.0, seed: int = 0) -> DataFrame:
+    """Exact top ``n`` items per query by dot product in double precision.
+
+    ``queries`` and ``items`` are ``(id bigint, vec array<float|double>)``; rows without a
+    vector neither ask nor answer. Returns ``(qid, rank, cid, score)``, rank 1 for the highest
+    score, ties by the smaller item id.
+
+    Items lie in clusters, and queries meet them in a join of blocks. Every query first
+    searches the cluster of the highest bound ``q . centre + |q| * radius``, then only those
+    whose bound reaches its n-th score. Just the centres (by default about the square root of
+    the number of item blocks) are held by every task. ``max_probe_share`` under 1 limits the
+    share of clusters visited, trading recall for speed.
+    """
     spark = queries.sparkSession
-    queries = queries.where(F.col("vec").isNotNull())
-    items = items.where(F.col("vec").isNotNull())
-    stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
-    n_items, dim = int(stats["n"] or 0), int(stats["d"] or 0)
-    if n_items == 0:
+    vec = F.col("vec").cast("array<double>").alias("vec")
+    queries, items = (side.where(F.col("vec").isNotNull()).select(F.col("id").cast("bigint").alias("id"), vec) for side in (queries, items))
+    if n_clusters is None:
+        n_clusters = max(1, math.isqrt(items.count() // BLOCK_ROWS))
+    items = cut_lineage(_clustered(items, n_clusters, seed), "top-n-items")
+    place = F.posexplode("vec").alias("pos", "x")
+    centres = (items.select("cluster", place).groupBy("cluster", "pos").agg(F.avg("x").alias("x"))
+               .groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("pos", "x")))["x"].alias("centre")))
+    apart = F.aggregate(F.zip_with("vec", "centre", lambda x, c: (x - c) * (x - c)), F.lit(0.0), lambda total, d: total + d)
+    found = items.join(centres, "cluster").groupBy("cluster").agg(F.first("centre").alias("centre"), F.sqrt(F.max(apart)).alias("radius")).collect()
+    if not found:
         return spark.createDataFrame([], "qid bigint, rank int, cid bigint, score double")
-    if n_items * max(dim, 1) * 8 > max_block_bytes:
-        raise ValueError("item index exceeds the broadcast budget; use top_n_by_dot, which blocks items")
-    k = n_clusters or max(1, int(math.sqrt(n_items)))
-    vecs = items.select("id", "vec", array_to_vector(F.col("vec")).alias("features"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vecs)
-    local = model.transform(vecs).select("id", "vec", "cluster").collect()
-    ids = np.array([r["id"] for r in local], dtype=np.int64)
-    mat = np.array([np.asarray(r["vec"], dtype=np.float64) for r in local])
-    clusters = np.array([r["cluster"] for r in local])
-    centroids = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    members = [np.nonzero(clusters == c)[0] for c in range(len(centroids))]
-    radii = np.array([np.linalg.norm(mat[m] - centroids[c], axis=1).max() if m.size else 0.0
-                      for c, m in enumerate(members)])
-    max_probes = max(1, math.ceil(max_probe_share * len(centroids)))
-    shared = spark.sparkContext.broadcast((ids, mat, members, centroids, radii))
-    body = _probe_block(shared, n, max_probes, exclude_same_id)
-    found = queries.select(F.col("id").alias("qid"), F.col("vec").alias("qvec")).mapInPandas(
-        body, "qid bigint, cid bigint, score double")
+    shared = spark.sparkContext.broadcast((np.array([r["cluster"] for r in found]), np.array([r["centre"] for r in found]),
+                                           np.array([r["radius"] for r in found])))
+    item_blocks = _blocks(items, "ids", "vecs")
     order = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
-    return found.withColumn("rank", F.row_number().over(order).cast("int")).select("qid", "rank", "cid", "score")
+
+    def search(visits: DataFrame) -> DataFrame:
+        pairs = _blocks(visits, "qids", "qvecs").join(item_blocks, "cluster").select("qids", "qvecs", "ids", "vecs")
+        return pairs.mapInArrow(_best_per_query(n, exclude_same_id), "qid bigint, cid bigint, score double")
+
+    def best(scored: DataFrame) -> DataFrame:
+        return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+
+    routed = "id bigint, vec array<double>, cluster int"
+    near = best(search(queries.mapInPandas(_visits(shared, True, 1), routed)))
+    if len(found) > 1:
+        near = cut_lineage(near, "top-n-near")
+        least = near.where(F.col("rank") == n).select(F.col("qid").alias("id"), F.col("score").alias("least"))
+        most = max(1, math.ceil(max_probe_share * len(found)))
+        others = queries.join(least, "id", "left").mapInPandas(_visits(shared, False, most), routed)
+        near = best(near.drop("rank").unionByName(search(others)))
+    return near.select("qid", F.col("rank").cast("int").alias("rank"), "cid", "score")
+
+
+def approx_top_n_by_dot(queries: DataFrame, items: DataFrame, n: int, exclude_same_id: bool = False,
+                        max_probe_share: float = 0.75, seed: int = 0) -> DataFrame:
+    """Top ``n`` by dot product as a nearest-neighbour index returns them: scores are exact, but each
+    query visits at most ``max_probe_share`` of about ``sqrt(items) / 2`` clusters, the most promising first."""
+    clusters = max(1, math.isqrt(items.count()) // 2)
+    return top_n_by_dot(queries, items, n, exclude_same_id, clusters, max_probe_share, seed)

@@ -14,7 +14,7 @@ from driftloop.operators.classify import champion_challenger as compare
 from driftloop.operators.drift import DriftCheck, DriftSpec, normalize_importance
 from driftloop.operators.prep import standardize as zscore
 from driftloop.operators.recommend import approx_top_n_by_dot, dense_index, hit_rates, popularity, top_n_by_dot
-from driftloop.plans.registry import production_row, registry
+from driftloop.plans.registry import production_row, registry, run_home
 from driftloop.plans.usecases import MOVIES
 from driftloop.session import ordered_buckets
 from driftloop.sources.scans import active_users as distinct_users
@@ -40,7 +40,8 @@ def test_part(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scan_interactions(spark: SparkSession, base: str) -> DataFrame:
-    """Ratings of the import range (the run date by default)."""
+    """Ratings of the import range (the run date by default); the catalog titles are imported beside them."""
+    catalog(spark, base).write.mode("overwrite").parquet(f"{run_home(spark, base)}/imports/movies/catalog/day={MOVIES.run_date}")
     return scan_range(ratings(spark, base), MOVIES.run_date)
 
 
@@ -156,9 +157,13 @@ def _set_check(spark: SparkSession, base: str, p: DataFrame, q: DataFrame, colum
 
 def drift_gate_multi(spark: SparkSession, base: str) -> DataFrame:
     """Retrain unless both the active-user set and the catalog pass their drift checks."""
+    return drift_gate(spark, base, production_row(registry(spark, base), MOVIES.usecase))
+
+
+def drift_gate(spark: SparkSession, base: str, prod: dict | None) -> DataFrame:
+    """The drift checks of users and catalog against the run behind a production row."""
     r = ratings(spark, base)
     p_users = r.where(F.col("date") == F.lit(MOVIES.run_date).cast("date")).select("user_id").distinct()
-    prod = production_row(registry(spark, base), MOVIES.usecase)
     if prod is None:
         q_users = p_users.where(F.lit(False))
     else:

@@ -60,13 +60,13 @@ def test_upsert_series_touches_only_board_keys(spark):
     assert got == {("a", 1): "archived", ("a", 2): "production", ("b", 1): "production"}
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 30, 4096])
-def test_top_n_matches_numpy(spark, block_bytes):
+@pytest.mark.parametrize("clusters", [None, 7])
+def test_top_n_matches_numpy(spark, clusters):
     rnd = np.random.default_rng(0)
     vecs = rnd.normal(size=(120, 8)).round(1)
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id bigint, vec array<double>")
     got = {}
-    for r in top_n_by_dot(df, df, 3, exclude_same_id=True, max_block_bytes=block_bytes).collect():
+    for r in top_n_by_dot(df, df, 3, exclude_same_id=True, n_clusters=clusters).collect():
         got.setdefault(r["qid"], []).append((r["rank"], r["cid"]))
     scores = vecs @ vecs.T
     for q in range(len(vecs)):
