@@ -11,6 +11,7 @@ so rerunning a run replaces its own output and changes nothing else.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,8 @@ from driftloop.sources.snapshots import query_to_dataset as run_import
 from driftloop.sources.tables import SCHEMAS, read_table, table_path
 
 USECASES = ("income", "fraud", "movies")
+# Rounds at most when a production model without files is fitted again.
+REFIT_ROUNDS = 40
 RUN_HOUR = _dt.time(2, 0, 0)
 PRED_PATH = "lake.income.pred_20240430020000"
 PRED_JOB = "income-pred-20240430020000"
@@ -181,7 +184,8 @@ def champion_model(spark: SparkSession, base: str, case: ClassificationCase, pro
         prepared = prepare(case, rows, dictionary).where(F.col("label").isNotNull())
         prepared = split_rows(prepared, case.id_col, case.seed, case.train_size).withColumn(
             "is_validation", F.col("split") == "validation")
-        model = train_boosted_trees(prepared, case.features, "label", "is_validation", params_for(case))
+        model = train_boosted_trees(prepared, case.features, "label", "is_validation",
+                                    replace(params_for(case), max_rounds=REFIT_ROUNDS))
         save_model(spark, model, dictionary, path)
     return PipelineModel.load(path), spark.read.parquet(f"{path}-categories") if case.categorical else None
 
