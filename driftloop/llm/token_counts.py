@@ -1,7 +1,8 @@
 """Count the tokens of a byte-pair vocabulary in whole texts, many at a time.
 
-Texts are split into pre-tokens as the vocabulary's pattern does. The distinct new ones of a
-batch become one ragged array of symbols. In each round every sequence merges all places of
+Texts are split at single spaces, where a pre-token always begins, and the distinct words are
+split further as the vocabulary's pattern does. The distinct new pre-tokens of many texts
+become one ragged array of symbols. In each round every sequence merges all places of
 its lowest-ranked pair at once; a merge can only make pairs of higher rank, so this gives the
 same symbols as merging one by one. What is left when no pair has a rank are the tokens.
 """
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # The same for texts in ASCII, in classes that the faster standard library knows.
 ASCII_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
 KNOWN = 1_000_000
+# Texts are counted together up to this number of characters.
+TOGETHER = 4_000_000
 
 
 def byte_letters() -> list[str]:
@@ -60,28 +64,72 @@ def merged_sizes(tokens: list[bytes], letters: np.ndarray, keys: np.ndarray, res
     symbols = letters[np.frombuffer(b"".join(tokens), np.uint8)]
     owner = np.repeat(np.arange(len(tokens)), sizes)
     never = len(keys)
+    # For each symbol, the place in the vocabulary and the rank of its pair with the next one.
+    pair, rank = np.zeros(len(symbols), np.int64), np.full(len(symbols), never)
+    new = np.arange(len(symbols) - 1)
     while len(symbols) > 1:
-        key = symbols[:-1] * width + symbols[1:]
-        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-        rank = np.where((keys[at] == key) & (owner[:-1] == owner[1:]), results[at, 0], never)
+        key = symbols[new] * width + symbols[new + 1]
+        pair[new] = at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        rank[new] = np.where((keys[at] == key) & (owner[new] == owner[new + 1]), results[at, 0], never)
         first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-        length = np.diff(np.r_[first, len(owner)])
-        least = np.repeat(np.minimum.reduceat(np.r_[rank, never], first), length)
-        here = np.flatnonzero((rank == least[:-1]) & (rank < never))
+        least = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.r_[first, len(owner)]))
+        here = np.flatnonzero((rank == least) & (rank < never))
         if not len(here):
             break
         # Of neighbouring places, as in a run of one letter, only every second can merge.
         start = np.r_[True, (np.diff(here) > 1) | (np.diff(rank[here]) != 0)]
         run = np.flatnonzero(start)
         here = here[(np.arange(len(here)) - np.repeat(run, np.diff(np.r_[run, len(here)]))) % 2 == 0]
-        symbols[here] = results[at[here], 1]
+        symbols[here] = results[pair[here], 1]
         stay = least < never
         final -= np.bincount(owner[here], minlength=len(tokens))
         stay[here + 1] = False
-        symbols, owner = symbols[stay], owner[stay]
+        changed = np.zeros(len(symbols), bool)
+        changed[here] = changed[np.maximum(here - 1, 0)] = True
+        symbols, owner, pair, rank, changed = symbols[stay], owner[stay], pair[stay], rank[stay], changed[stay]
+        rank[-1:] = never
+        new = np.flatnonzero(changed[:-1])
     return final
 
 
+class _Counter:
+    """Counts tokens and remembers the counts of words and pre-tokens it has seen."""
+
+    def __init__(self, letters: np.ndarray, keys: np.ndarray, results: np.ndarray, width: int, special: list[str]):
+        self.merges = letters, keys, results, width
+        self.find, self.find_ascii = regex.compile(PATTERN).findall, re.compile(ASCII_PATTERN).findall
+        self.parts = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
+        self.wide = re.compile(r"\s\s").search
+        self.words: dict[str, int] = {}
+        self.tokens: dict[str, int] = {}
+
+    def split(self, text: str) -> list[str]:
+        return (self.find_ascii if text.isascii() else self.find)(text)
+
+    def learn(self, words: set[str]) -> None:
+        """Count the tokens of new words, all at once."""
+        if len(self.words) + len(self.tokens) > KNOWN:
+            self.words, self.tokens = {}, {}
+        split = {word: self.split(word) for word in words.difference(self.words)}
+        new = list(set().union(*split.values()).difference(self.tokens))
+        if new:
+            self.tokens.update(zip(new, merged_sizes([t.encode() for t in new], *self.merges).tolist()))
+        self.words.update((word, sum(map(self.tokens.__getitem__, tokens))) for word, tokens in split.items())
+
+    def totals(self, texts: list[str]) -> list[int]:
+        """Number of tokens of each text."""
+        cut = [[self.cut(piece) for piece in self.parts.split(text)] for text in texts]
+        self.learn(set().union(*(words for pieces in cut for words in pieces)))
+        return [sum(sum(map(self.words.__getitem__, words)) for words in pieces) + len(pieces) - 1 for pieces in cut]
+
+    def cut(self, text: str) -> list[str]:
+        """Stretches of a text that can be split into pre-tokens on their own."""
+        if self.wide(text) or text != text.strip():
+            return self.split(text)
+        first, *rest = text.split(" ")
+        return [first, *map(" ".__add__, rest)]
+
+
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each text, without added begin or end tokens.
 
@@ -91,24 +139,16 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     held = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *merges, special = held.value
-        find, find_ascii = regex.compile(PATTERN).findall, re.compile(ASCII_PATTERN).findall
-        parts = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        known: dict[str, int] = {}
+        counter = _Counter(*held.value)
         for batch in batches:
-            sizes, totals = [], []
-            for text in batch.column("text"):
-                text = text.as_py() or ""
-                pieces = parts.split(text)
-                tokens = [token for piece in pieces for token in (find_ascii if piece.isascii() else find)(piece)]
-                new = list(set(tokens).difference(known))
-                if new:
-                    known.update(zip(new, merged_sizes([t.encode() for t in new], *merges).tolist()))
-                sizes.append(len(text.encode()))
-                totals.append(sum(map(known.__getitem__, tokens)) + len(pieces) - 1)
-                if len(known) > KNOWN:
-                    known.clear()
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(totals, pa.int64())],
+            texts, totals, first, size = batch.column("text").fill_null(""), [], 0, 0
+            lengths = pc.utf8_length(texts).to_pylist()
+            for last, length in enumerate(lengths, 1):
+                size += length
+                if size >= TOGETHER or last == len(lengths):
+                    totals += counter.totals(texts.slice(first, last - first).to_pylist())
+                    first, size = last, 0
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pc.binary_length(texts).cast(pa.int64()), pa.array(totals, pa.int64())],
                                              ["doc_id", "n_bytes", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
