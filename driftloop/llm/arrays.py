@@ -1,7 +1,7 @@
 """Whole columns of text as NumPy arrays: words, rolling hashes and sliding windows.
 
-Python workers receive Arrow batches. The functions here cut a batch into runs of a few
-megabytes, so that the arrays made from it stay small however long or many the texts are.
+Python workers receive Arrow batches. The functions here cut a batch into runs whose arrays
+fit a processor's cache, and stay small however many the texts are.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 17
 HASH_BASE = 0x9E3779B97F4A7C15
 
 

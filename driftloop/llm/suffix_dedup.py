@@ -2,12 +2,14 @@
 
 Windows of a set length are sought by *anchors*: the hash of a short string that is least in
 a window, so that equal windows have equal anchors. Neighbouring windows with one anchor form
-a piece. Three exchanges of hashes settle them, each on what the last one left open:
+a piece. Four exchanges of hashes settle them, each on what the last one left open:
 
 1. anchors that stand once in the corpus: none of their windows repeats;
 2. pieces that are equal as a whole: all windows of the later ones repeat;
-3. single windows of pieces that share their anchor with other pieces. Each task sorts the
-   suffixes that begin at these windows. Hashes of prefixes and a binary search find how far
+3. the same for pieces around longer anchors, which are little shorter than a window: around
+   a changed byte, most of these either stand once or are equal as a whole;
+4. single windows of pieces that still share their anchor with other pieces. Each task sorts
+   the suffixes that begin at these windows. Hashes of prefixes and a binary search find how far
    two suffixes agree, so a comparison takes a logarithmic number of steps; suffixes that
    seem to agree over a whole window are compared byte by byte. Only the first of each set of equal windows is
    sent on.
@@ -22,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftloop.llm.arrays import RollingHash, covered, mixed, sliding, text_runs
@@ -38,23 +40,32 @@ def common_length(roll: RollingHash, prefix: np.ndarray, a: np.ndarray, b: np.nd
     return low
 
 
+def _number(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Eight bytes from each start on, as a number of the same order."""
+    number = np.zeros(len(starts), np.uint64)
+    for i in range(8):
+        number = (number << np.uint64(8)) | data[starts + i]
+    return number
+
+
 def suffix_order(roll: RollingHash, data: np.ndarray, prefix: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Sort suffixes of ``data`` by their first ``length`` bytes; equal ones keep their order.
 
     The first bytes are sorted as numbers; suffixes that agree in them go on to a merge sort.
     """
-    heads = []
-    for first in range(0, min(24, length - length % 8), 8):
-        head = np.zeros(len(starts), np.uint64)
-        for i in range(first, first + 8):
-            head = (head << np.uint64(8)) | data[starts + i]
-        heads.append(head)
-    order = np.lexsort(heads[::-1]) if heads else np.arange(len(starts))
-    tie = np.ones(max(0, len(starts) - 1), bool)
-    for head in heads:
-        tie &= head[order[1:]] == head[order[:-1]]
-    open_ = (np.r_[tie, False] | np.r_[False, tie])[:len(order)]
-    order[open_] = _merge_sorted(roll, data, prefix, starts, order[open_], length)
+    order, open_ = np.arange(len(starts)), np.arange(len(starts))
+    for size in (8, 24):
+        rest = np.sort(order[open_])
+        heads = [_number(data, starts[rest] + i) for i in range(0, min(size, length - 7), 8)]
+        if not heads:
+            break
+        sorted_ = np.lexsort(heads[::-1]) if len(heads) > 1 else np.argsort(heads[0])
+        order[open_] = rest[sorted_]
+        tie = np.ones(max(0, len(rest) - 1), bool)
+        for head in heads:
+            tie &= head[sorted_[1:]] == head[sorted_[:-1]]
+        open_ = open_[(np.r_[tie, False] | np.r_[False, tie])[:len(rest)]]
+    order[open_] = _merge_sorted(roll, data, prefix, starts, np.sort(order[open_]), length)
     return order
 
 
@@ -82,14 +93,28 @@ def _merge_sorted(roll: RollingHash, data: np.ndarray, prefix: np.ndarray, start
     return order
 
 
-class _Run:
-    """Anchors, pieces and windows of a run of texts."""
+class _Bytes:
+    """A run of texts, with running sums for the hashes of its strings."""
 
-    def __init__(self, roll: RollingHash, data: np.ndarray, bounds: np.ndarray, length: int, short: int):
+    def __init__(self, roll: RollingHash, data: np.ndarray, bounds: np.ndarray, length: int):
         self.roll, self.data, self.bounds, self.length = roll, data, bounds, length
         self.prefix = roll.prefix(roll.letters[data])
+
+    def marked(self, starts: np.ndarray) -> np.ndarray:
+        marks = np.zeros(len(self.data) + 1, bool)
+        marks[starts] = True
+        return marks
+
+
+class _Run(_Bytes):
+    """Anchors, pieces and windows of a run of texts; ``only`` marks the windows to look at."""
+
+    def __init__(self, roll: RollingHash, data: np.ndarray, bounds: np.ndarray, length: int, short: int = 0,
+                 only: np.ndarray | None = None):
+        super().__init__(roll, data, bounds, length)
+        short = short or length // 2
         n = max(0, len(data) - length + 1)
-        whole = np.ones(n + 1, bool)
+        whole = np.ones(n + 1, bool) if only is None else only[:n + 1].copy()
         for end in bounds[1:]:
             whole[max(0, end - length + 1):end] = False
         whole = whole[:n]
@@ -107,15 +132,24 @@ class _Run:
         self.anchors = np.flatnonzero(sliding(np.maximum, wide, reach + 1)[:len(hashes)] == hashes)
         self.hashes = hashes[self.anchors]
 
-    def pieces(self) -> np.ndarray:
-        """A hash of all bytes that a piece's windows cover."""
-        whole = self.roll.stretches(self.prefix, self.first, self.last + self.length - 1)
-        return mixed(whole + (self.last - self.first).astype(np.uint64))
-
     def windows(self, pieces: np.ndarray) -> np.ndarray:
         """Starts of all windows of some pieces."""
-        sizes = (self.last - self.first)[pieces]
-        return np.repeat(self.first[pieces] - np.r_[0, np.cumsum(sizes)[:-1]][:len(sizes)], sizes) + np.arange(sizes.sum())
+        return _spread(self.first[pieces], (self.last - self.first)[pieces])
+
+    def table(self, pieces: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        """Pieces by a hash of all bytes that their windows cover."""
+        first, last, owner = self.first[pieces], self.last[pieces], self.owner[pieces]
+        whole = self.roll.stretches(self.prefix, first, last + self.length - 1)
+        values, counts = np.unique(self.hashes, return_counts=True)
+        # An anchor that stands twice may belong to equal windows of one piece.
+        twice = counts[np.searchsorted(values, self.anchor[pieces])] > 1 if len(pieces) else pieces.astype(bool)
+        return _table(piece=mixed(whole + (last - first).astype(np.uint64)), anchor=self.anchor[pieces], doc_id=ids[owner],
+                      start=(first - self.bounds[owner]).astype(np.int32), size=(last - first).astype(np.int32), twice=twice)
+
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of stretches."""
+    return np.repeat(starts - np.r_[0, np.cumsum(sizes)[:-1]][:len(sizes)], sizes) + np.arange(sizes.sum())
 
 
 class _Lists:
@@ -126,17 +160,22 @@ class _Lists:
         self.leads = self.rows.column("leads").fill_null(False).to_numpy(zero_copy_only=False)
         self.ids = self.rows.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
 
-    def flat(self, name: str) -> np.ndarray:
-        return self.rows.column(name).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    def flat(self, name: str, field: str | None = None) -> np.ndarray:
+        values = self.rows.column(name).flatten()
+        return (values.field(field) if field else values).to_numpy(zero_copy_only=False).astype(np.int64)
 
-    def starts(self, name: str, bounds: np.ndarray) -> np.ndarray:
+    def starts(self, name: str, bounds: np.ndarray, field: str | None = None) -> np.ndarray:
         """Byte positions in the run, from positions in each text."""
         sizes = self.rows.column(name).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        return np.repeat(bounds[:-1], sizes) + self.flat(name)
+        return np.repeat(bounds[:-1], sizes) + self.flat(name, field)
 
     def open_pieces(self, run: _Run) -> np.ndarray:
         return np.flatnonzero(self.leads[run.owner] & ~np.isin(run.anchor, self.flat("singles").view(np.uint64)))
 
+    def windows(self, name: str, bounds: np.ndarray) -> np.ndarray:
+        """Starts of all windows of listed pieces."""
+        return _spread(self.starts(name, bounds, "start"), self.flat(name, "size"))
+
 
 def _table(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns.values()], list(columns))
@@ -150,31 +189,31 @@ def _anchors(run: _Run, lists: _Lists) -> pa.RecordBatch:
 
 
 def _pieces(run: _Run, lists: _Lists) -> pa.RecordBatch:
-    at = lists.open_pieces(run)
-    values, counts = np.unique(run.hashes, return_counts=True)
-    # An anchor that stands twice may belong to equal windows of one piece.
-    twice = counts[np.searchsorted(values, run.anchor[at])] > 1 if len(at) else at.astype(bool)
-    owner = run.owner[at]
-    return _table(piece=run.pieces()[at], anchor=run.anchor[at], doc_id=lists.ids[owner],
-                  start=(run.first[at] - run.bounds[owner]).astype(np.int32), twice=twice)
+    return run.table(lists.open_pieces(run), lists.ids)
 
 
-def _windows(run: _Run, lists: _Lists) -> pa.RecordBatch:
-    at = lists.open_pieces(run)
-    at = at[np.isin(run.first[at], lists.starts("firsts", run.bounds)) & ~np.isin(run.first[at], lists.starts("settled", run.bounds))]
-    starts = run.windows(at)
+def _finer_pieces(run: _Bytes, lists: _Lists) -> pa.RecordBatch:
+    only = run.marked(lists.windows("firsts", run.bounds))
+    only[lists.windows("settled", run.bounds)] = False
+    finer = _Run(run.roll, run.data, run.bounds, run.length, run.length - run.length // 12, only)
+    return finer.table(np.arange(len(finer.first)), lists.ids)
+
+
+def _windows(run: _Bytes, lists: _Lists) -> pa.RecordBatch:
+    left = run.marked(lists.windows("finer_firsts", run.bounds))
+    left[lists.windows("finer_settled", run.bounds)] = False
+    starts = np.flatnonzero(left)
     owner = np.searchsorted(run.bounds, starts, "right") - 1
     earliest = np.lexsort((starts, lists.ids[owner]))
     starts, owner = starts[earliest], owner[earliest]
     order = suffix_order(run.roll, run.data, run.prefix, starts, run.length)
-    sorted_ = starts[order]
-    same = common_length(run.roll, run.prefix, sorted_[1:], sorted_[:-1], run.length) == run.length
+    starts, owner = starts[order], owner[order]
+    strings = run.roll.stretches(run.prefix, starts, starts + run.length)
+    again = np.flatnonzero(strings[1:] == strings[:-1]) + 1
     for i in range(run.length):
-        same &= run.data[sorted_[1:] + i] == run.data[sorted_[:-1] + i]
-    lead = order[np.r_[True, ~same][:len(order)]]
-    starts, owner = starts[lead], owner[lead]
-    return _table(string=run.roll.stretches(run.prefix, starts, starts + run.length), doc_id=lists.ids[owner],
-                  start=(starts - run.bounds[owner]).astype(np.int32))
+        again = again[run.data[starts[again] + i] == run.data[starts[again - 1] + i]]
+    lead = np.delete(np.arange(len(starts)), again)
+    return _table(string=strings[lead], doc_id=lists.ids[owner[lead]], start=(starts - run.bounds[owner])[lead].astype(np.int32))
 
 
 def _per_text(marks: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -183,9 +222,9 @@ def _per_text(marks: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def _cut(run: _Run, lists: _Lists) -> pa.RecordBatch:
     at = lists.open_pieces(run)
-    at = at[~np.isin(run.first[at], lists.starts("settled", run.bounds))]
-    repeat = np.zeros(len(run.data) + 1, bool)
-    repeat[run.windows(at)] = True
+    repeat = run.marked(run.windows(at))
+    for settled in ("settled", "finer_settled"):
+        repeat[lists.windows(settled, run.bounds)] = False
     repeat[lists.starts("new", run.bounds)] = False
     gone = covered(np.flatnonzero(repeat), run.length, len(run.data))
     known, sizes = lists.rows.column("doc_id").is_valid().to_numpy(zero_copy_only=False), np.diff(run.bounds)
@@ -199,6 +238,10 @@ def _cut(run: _Run, lists: _Lists) -> pa.RecordBatch:
         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _listed(name: str) -> Column:
+    return F.collect_list(F.struct("at.start", "at.size")).alias(name)
+
+
 def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     """Remove each byte that lies in a ``length``-byte string which also starts earlier.
 
@@ -211,12 +254,12 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     A null text is empty. A row without id is kept whole and hides nothing in others; rows
     that share an id count as one document. Between tasks, strings are told apart by 64-bit hashes.
     """
-    def level(find: Callable[[_Run, _Lists], pa.RecordBatch]):
+    def level(find: Callable[[_Run, _Lists], pa.RecordBatch], form: type[_Bytes] = _Run):
         def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             roll = RollingHash()
             for batch in batches:
                 for first, last, data, bounds in text_runs(batch.column("text")):
-                    yield find(_Run(roll, data, bounds, length, length // 2), _Lists(batch, first, last))
+                    yield find(form(roll, data, bounds, length), _Lists(batch, first, last))
         return look
 
     base = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -229,15 +272,16 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
                .groupBy("doc_id").agg(F.collect_list("anchor").alias("singles")))
     texts = texts.join(singles, "doc_id", "left")
 
-    pieces = (texts.mapInArrow(level(_pieces), "piece bigint, anchor bigint, doc_id bigint, start int, twice boolean")
-              .groupBy("anchor", "piece").agg(F.min(F.struct("doc_id", "start")).alias("at"), F.max("twice").alias("twice")))
-    # Both lists read all columns of the pieces, so that they share one exchange.
-    firsts = pieces.where("twice is not null").groupBy("at.doc_id").agg(F.collect_list("at.start").alias("firsts"))
-    settled = (pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice"), F.min("at").alias("at"))
-               .where("n = 1 and not twice").groupBy("at.doc_id").agg(F.collect_list("at.start").alias("settled")))
-    texts = texts.join(firsts, "doc_id", "left").join(settled, "doc_id", "left")
+    for find, form, name in ((_pieces, _Run, ""), (_finer_pieces, _Bytes, "finer_")):
+        pieces = (texts.mapInArrow(level(find, form), "piece bigint, anchor bigint, doc_id bigint, start int, size int, twice boolean")
+                  .groupBy("anchor", "piece").agg(F.min(F.struct("doc_id", "start", "size")).alias("at"), F.max("twice").alias("twice")))
+        # Both lists read all columns of the pieces, so that they share one exchange.
+        firsts = pieces.where("twice is not null").groupBy("at.doc_id").agg(_listed(f"{name}firsts"))
+        settled = (pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice"), F.min("at").alias("at"))
+                   .where("n = 1 and not twice").groupBy("at.doc_id").agg(_listed(f"{name}settled")))
+        texts = texts.join(firsts, "doc_id", "left").join(settled, "doc_id", "left")
 
-    new = (texts.mapInArrow(level(_windows), "string bigint, doc_id bigint, start int")
+    new = (texts.mapInArrow(level(_windows, _Bytes), "string bigint, doc_id bigint, start int")
            .groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("at"))
            .groupBy("at.doc_id").agg(F.collect_list("at.start").alias("new")))
     return texts.join(new, "doc_id", "left").mapInArrow(
