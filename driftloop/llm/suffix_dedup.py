@@ -65,7 +65,12 @@ def suffix_order(roll: RollingHash, data: np.ndarray, prefix: np.ndarray, starts
         for head in heads:
             tie &= head[sorted_[1:]] == head[sorted_[:-1]]
         open_ = open_[(np.r_[tie, False] | np.r_[False, tie])[:len(rest)]]
-    order[open_] = _merge_sorted(roll, data, prefix, starts, np.sort(order[open_]), length)
+    # Suffixes of one hash are sorted as one: repetitive texts have very many of them.
+    rest = np.sort(order[open_])
+    _, first, group = np.unique(roll.stretches(prefix, starts[rest], starts[rest] + length), return_index=True, return_inverse=True)
+    place = np.empty_like(first)
+    place[_merge_sorted(roll, data, prefix, starts[rest[first]], np.arange(len(first)), length)] = np.arange(len(first))
+    order[open_] = rest[np.argsort(place[group], kind="stable")]
     return order
 
 
