@@ -2,9 +2,10 @@
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from driftloop.operators.models import last_and_best_round
+from driftloop.operators.models import BoostingParams, boost_with_patience, last_and_best_round, score
 from driftloop.plans import classification_jobs as jobs
 from driftloop.plans.income import prepare_with_user_step, tidy_records
 from driftloop.plans.registry import LEAGUE, production_row, record_change, registry
@@ -49,6 +50,30 @@ def test_training_goes_on_through_weak_rounds():
     assert last_and_best_round([None] * 5, 3) == (4, 1)
 
 
+def test_best_round_is_the_fit_of_so_many_rounds(spark, tmp_path):
+    rows = spark.range(400).select(F.expr("id % 17 * 1.0").alias("a"), F.expr("id % 23 * 1.0").alias("b"),
+                                   F.expr("cast(id % 17 + id % 5 > 9 as int)").alias("label"), F.expr("id % 4 = 0").alias("held"))
+    params = BoostingParams(max_rounds=12, max_depth=2, patience=3)
+    model, _, best = boost_with_patience(rows, ["a", "b"], "label", "held", params)
+    alone = boost_with_patience(rows.where("not held"), ["a", "b"], "label", None, BoostingParams(max_rounds=best, max_depth=2))[0]
+    model.write().save(f"{tmp_path}/model")
+    assert len(model.stages[-1].trees) == best < 12
+    assert rows_of(score(type(model).load(f"{tmp_path}/model"), rows, ["a", "b"])) == rows_of(score(alone, rows, ["a", "b"]))
+
+
+def test_missing_champion_is_fitted_with_the_configured_rounds(spark, sf001, tmp_path, monkeypatch):
+    asked = []
+
+    def fit(rows, features, label, validation, params):
+        asked.append(params)
+        return PipelineModel([])
+
+    monkeypatch.setattr(jobs, "train_boosted_trees", fit)
+    for case in (INCOME, FRAUD):
+        jobs.champion_model(spark, sf001, case, production_row(registry(spark, sf001), case.usecase), str(tmp_path))
+    assert asked == [jobs.params_for(INCOME), jobs.params_for(FRAUD)]
+
+
 def test_cleaning_step_runs_before_the_label(spark, sf001):
     # made-up records for the test
     rows = spark.createDataFrame([(1, " a  b ", " >50K."), (1, " a  b ", " >50K."), (2, "?", "<=50K"), (3, "x", " ? ")],
