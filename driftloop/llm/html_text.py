@@ -20,6 +20,9 @@ SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blo
 BLOCKS = SPACED | {"address", "article", "aside", "body", "caption", "dd", "details", "dialog", "div", "dt", "figcaption", "footer",
                    "form", "header", "hr", "html", "li", "main", "nav", "option", "section", "summary", "tr", "tbody", "thead", "tfoot"}
 CELLS = {"td", "th"}
+# What may stand in <head>, and what hides such tags from it; anything else begins the body.
+IN_HEAD = {"html", "head", "base", "link", "meta", "title", "style", "script", "noscript", "template"}
+CLOSED_IN_HEAD = {"title", "style", "script", "noscript", "template"}
 # An element that opens closes the nearest open element of the first set, unless one of the second lies between.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
@@ -135,7 +138,13 @@ class Page(HTMLParser):
             else:
                 outer.parts += done.parts
 
+    def _end_head(self) -> None:
+        if self.open[-1].hidden:
+            self._close(self._find({"head"}, CLOSED_IN_HEAD))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self._close(self._find({"p"}, CELLS | {"table", "button"}))
         if tag in IMPLIED:
@@ -168,6 +177,8 @@ class Page(HTMLParser):
             self._close(self._find({tag}, set() if tag in CELLS | {"tr", "table", "tbody", "thead", "tfoot"} else CELLS))
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and SPACE.sub("", data):
+            self._end_head()
         top = self.open[-1]
         if top.hidden:
             return

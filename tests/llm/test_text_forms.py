@@ -26,6 +26,13 @@ def test_layout():
     assert page_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_head_without_end_tag():
+    assert page_text("<html><head><title>t</title><body><p>text</body></html>") == "text"
+    assert page_text("<head><meta charset=utf-8><style>no</style>\n<h1>text</h1>") == "text"
+    assert page_text("<head><title>t</title>text <b>more</b>") == "text more"
+    assert page_text("<head><noscript><img src=x>no</noscript><template><p>no</template></head>text") == "text"
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a", "old"), (2, None, None, None)], "page_id bigint, url string, html string, text string")
     assert [tuple(r) for r in extract_text(pages).collect()] == [(1, "u", "a"), (2, None, "")]
