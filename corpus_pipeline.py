@@ -28,9 +28,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near-duplicates: the one with the least id.
+
+    Rows without id are compared like others and come after those with one. Rows repeated
+    with the same id and text count as one.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id")
+    ids = keyed.select("_key", "doc_id").distinct()
+    rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_key")
+    first = groups.distinct().join(ids, "_key").groupBy("component_id").agg(F.min(rank).alias("first")).select("first._key")
+    return keyed.dropDuplicates(["_key"]).join(first, "_key", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
