@@ -22,8 +22,15 @@ from driftloop.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop texts that are in no language, and fill in the language where none is given."""
-    found = identify_languages(docs, fit_languages(docs.where(~held_out())))
+    """Drop texts that are in no language, and fill in the language where none is given.
+
+    If no document to learn from has a language, only texts that are null or have no letter are
+    dropped, and languages stay as given.
+    """
+    model = fit_languages(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -1,6 +1,6 @@
-"""Stages of the corpus pipeline on tables with missing ids and repeated rows."""
+"""Stages of the corpus pipeline on tables with missing ids, languages and repeated rows."""
 
-from corpus_pipeline import keep_one_of_near_duplicates
+from corpus_pipeline import keep_known_languages, keep_one_of_near_duplicates
 
 
 def test_one_row_of_each_group_stays(spark, texts):
@@ -8,3 +8,10 @@ def test_one_row_of_each_group_stays(spark, texts):
     docs = texts([(1, one), (1, one), (2, one), (None, one), (3, two), (3, two), (None, three), (None, three), (3, "another text")])
     kept = [(r["doc_id"], r["text"]) for r in keep_one_of_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, one), (3, two), (None, three), (3, "another text")], key=str)
+
+
+def test_texts_stay_if_no_language_is_given(spark, texts):
+    docs = texts([(i, f"clean text {i}") for i in range(8)] + [(8, None), (9, ""), (10, "12 %"), (None, "\u00e9t\u00e9")])
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["lang"]) for r in kept.collect()} == {(i, None) for i in [*range(8), None]}
