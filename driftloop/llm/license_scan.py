@@ -115,23 +115,39 @@ def _scored(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("family", family).drop("_chances", "features", "rawPrediction", "probability", "prediction")
 
 
+def _unseen_notices(docs: DataFrame) -> DataFrame:
+    """``words`` of notices as the training does not have them: templates without their end, before other words."""
+    after = F.split(F.lit("see the file for details"), " ")
+    cut = _templates(docs).withColumn("less", F.explode(F.sequence(F.lit(0), F.lit(1))))
+    return cut.select(F.concat(F.slice("words", F.lit(1), F.size("words") - F.col("less") * F.floor(F.size("words") / 6).cast("int")), after).alias("words"))
+
+
+def least_score(model: LogisticRegressionModel, notices: DataFrame, ordinary: DataFrame) -> float:
+    """The score from which a paragraph is of a known family: halfway between the medians of both kinds.
+
+    Single rows of either kind hardly move it, however many there are. Without ordinary rows their median counts as 0.
+    """
+    middle = [_scored(model, rows.select("words")).agg(F.median("score")).first()[0] or 0.0 for rows in (notices, ordinary)]
+    return sum(middle) / 2
+
+
 def find_licences(docs: DataFrame, overlap: float = 0.75) -> DataFrame:
     """The licence notices in ``text``: ``doc_id``, ``paragraph``, ``family``, ``score`` and ``overlap``.
 
     ``docs`` needs ``doc_id`` and ``text``; every paragraph of every text is classified. About
     ``SAMPLE`` paragraphs without the words of a template teach the model ordinary text, and
-    as many others set the score below which a paragraph is of no known family. ``overlap`` is the least share of
+    as many others (half of all lines in a small table) help to set the score that a notice needs. ``overlap`` is the least share of
     a template's words that the paragraph must hold. Null and empty texts have no notices;
     rows without id are searched like others.
     """
     lines = paragraphs(docs)
     many = docs.select(F.sum(F.size(F.split("text", "\n")))).first()[0] or 1
-    part = F.pmod(F.xxhash64("line"), F.lit(1_000_000_000)) / 1e9 * F.lit(many / SAMPLE)
+    part = F.pmod(F.xxhash64("line"), F.lit(1_000_000_000)) / 1e9 * F.lit(max(2.0, many / SAMPLE))
     ordinary = F.greatest(*map(_overlap, TEMPLATES)) < 0.5
     sample = lines.where(part < 2).dropDuplicates(["line"]).where(ordinary).withColumn("part", part).cache()
     model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.3, maxIter=40).fit(
         _vectors(_training_rows(docs, sample.where("part < 1"))).coalesce(2))
-    least = max(0.5, _scored(model, sample.where("part >= 1").select("words")).agg(F.max("score")).first()[0] or 0.0)
+    least = least_score(model, _unseen_notices(docs), sample.where("part >= 1"))
     sample.unpersist()
 
     found = _scored(model, lines).where(F.col("score") > least)

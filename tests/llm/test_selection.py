@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from driftloop.llm import license_scan
 from driftloop.llm.decontaminate import find_benchmark_passages
 from driftloop.llm.language_id import fit_languages, identify_languages
 from driftloop.llm.license_scan import find_licences
@@ -88,3 +89,18 @@ def test_licence_notices(texts):
     got = {(r["doc_id"], r["paragraph"], r["family"]) for r in find_licences(texts(plain + notices)).collect()}
     assert got == {(100, 1, "MIT"), (101, 0, "Apache-2.0"), (102, 0, "GPL")}
     assert find_licences(texts([])).collect() == []
+
+
+def test_one_ordinary_line_like_a_licence_moves_no_bar(texts):
+    plain = [(i, f"The committee met on day {i} to talk of the new road.") for i in range(300)]
+    like = [(1000 + i, f"modification, are permitted provided that the following conditions of rule {i}") for i in range(6)]
+    notices = [(2000, "Released under the MIT License."), (2001, "Licensed under CC BY 4.0"), (2002, "Use of this source code is governed by a BSD-style license")]
+    for rows in (plain + notices, plain + like + notices):
+        assert {(r["doc_id"], r["family"]) for r in find_licences(texts(rows)).collect()} == {(2000, "MIT"), (2001, "CC-BY"), (2002, "BSD")}
+
+
+def test_needed_score_withstands_an_outlier(spark, monkeypatch):
+    monkeypatch.setattr(license_scan, "_scored", lambda model, rows: rows.withColumnRenamed("words", "score"))
+    notices, plain = spark.createDataFrame([(0.9,)] * 5, "words double"), [(0.1,)] * 9
+    for ordinary in (plain, plain + [(0.99,)]):
+        assert license_scan.least_score(None, notices, spark.createDataFrame(ordinary, "words double")) == pytest.approx(0.5)
