@@ -1,14 +1,15 @@
 """Find licence notices in text: a trained paragraph classifier, confirmed by templates.
 
-Each paragraph is a sparse vector of the words and word pairs it shares with the templates. A multinomial logistic
-regression with elastic-net penalty tells licence families apart from ordinary text. The
-chance a prediction needs is set on paragraphs the training did not see, and the found
-paragraph must hold most words of one of the family's templates. All of it runs as built-in
+A notice is a line, or a sentence wrapped over several, that holds most words of a template. It is a sparse vector of the
+words and word pairs it shares with the templates. A multinomial logistic regression with
+elastic-net penalty tells licence families apart from ordinary text. The chance a prediction
+needs is set on rows the training did not see, and the notice must match the family it predicts. All of it runs as built-in
 expressions and JVM transformers.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -62,14 +63,82 @@ def _terms(text: str) -> set[str]:
 TERMS = sorted(set().union(*(_terms(text) for texts in TEMPLATES.values() for text in texts)))
 
 
+LONGEST = max(len(re.findall(r"[^\W_]+", text)) for texts in TEMPLATES.values() for text in texts)
+LINES = 8
+WORD, NO_WORD = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]+"
+# Words of the templates that ordinary text is full of; they are the last ones to search for.
+COMMON = set("""0 2 3 4 a and any as at by can charge code conditions copy except file files following form forms free general in international
+is it may met not of or person provided public published source subject terms that the this to under use v version with work you""".split())
+
+
 def _words(text: str | Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(text), NO_WORD), "")
+
+
+def lines_with_words(docs: DataFrame) -> DataFrame:
+    """The lines of each text that hold a word: ``line`` and ``words``."""
+    return docs.select(F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(WORD)).withColumn("words", _words("line"))
+
+
+def _telling(overlap: float) -> str:
+    """A pattern that matches every lower-case text with ``overlap`` of a template's words.
 
+    Such a text lacks few of them, so one more than these, the least common ones, are enough to look for.
+    """
+    found: set[str] = set()
+    for parts in (set(re.findall(r"[^\W_]+", text.lower())) for texts in TEMPLATES.values() for text in texts):
+        lacking = len(parts) - max(1, math.ceil(overlap * len(parts) - 1e-9))
+        found.update(sorted(parts, key=lambda word: (word in COMMON, -len(word), word))[:lacking + 1])
+    return "|".join(sorted(found))
+
+
+def _share(template: Column, words: Column) -> Column:
+    return F.size(F.array_intersect(template["words"], words)) / F.size(template["words"])
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """The lines of each text that hold a word: ``doc_id``, ``paragraph`` (from 0), ``line`` and ``words``."""
-    lines = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    return lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("words", _words("line"))
+
+def notices(docs: DataFrame, overlap: float) -> DataFrame:
+    """Lines in which a sentence of a template starts: ``doc_id``, ``paragraph``, ``words`` and ``held``.
+
+    A sentence may be wrapped over up to ``LINES`` lines that no line without words parts; comment marks do not
+    count. It is looked for in a line alone, then in the line and as many words after it as the template has.
+    Of neighbouring lines from which the same sentence is found, the one counts from which most of it is, and
+    the last of equals. ``held`` has the ``family`` and ``share`` of each template found.
+    """
+    telling = _telling(overlap)
+    texts = docs.where(F.lower("text").rlike(telling)).select(F.col("doc_id").cast("bigint").alias("doc_id"), F.split("text", "\n").alias("lines"))
+    # inline() keeps the two arrays from being made again for each line
+    marked = texts.select("doc_id", F.inline(F.array(F.struct("lines", F.transform("lines", lambda x: F.lower(x).rlike(telling)).alias("told")))))
+    starts = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.exists(F.slice("told", i + 1, F.lit(LINES)), lambda x: x))
+    near = F.transform(starts, lambda i: F.struct(
+        i.alias("paragraph"), F.when(i > 0, F.get("lines", i - 1)).otherwise("").alias("before"), F.get("lines", i).alias("line"),
+        F.slice("lines", i + 2, F.lit(LINES - 1)).alias("rest")))
+    rows = marked.select("doc_id", F.inline(near)).where(F.col("line").rlike(WORD))
+    end = F.array_position(F.transform("rest", lambda x: x.rlike(WORD)), F.lit(False)).cast("int")
+    rows = rows.withColumn("rest", F.when(end > 0, F.slice("rest", F.lit(1), end - 1)).otherwise(F.col("rest")))
+
+    known = F.array(*(F.struct(F.lit(family).alias("family"), F.array(*map(F.lit, sorted(set(words)))).alias("words"), F.lit(len(words)).alias("n"))
+                      for family, texts in TEMPLATES.items() for words in (re.findall(r"[^\W_]+", text.lower()) for text in texts)))
+    first = F.slice(F.array_remove(F.split(F.lower(F.array_join("rest", "\n")), NO_WORD, LONGEST + 2), ""), 1, LONGEST)
+    rows = rows.withColumns({"own": _words("line"), "after": first})
+    reach = lambda own, after, template: F.concat(own, F.slice(after, F.lit(1), template["n"] - 1))
+    rows = rows.withColumn("held", F.filter(known, lambda t: _share(t, reach(F.col("own"), F.col("after"), t)) >= overlap)).where(F.size("held") > 0)
+
+    rows = rows.withColumns({"above": _words("before"), "next": _words(F.coalesce(F.get("rest", F.lit(0)), F.lit(""))),
+                             "later": _words(F.array_join(F.slice("rest", 2, LINES), "\n"))})
+    alone = F.filter("held", lambda t: _share(t, F.col("own")) >= overlap)
+
+    def starts_here(t: Column) -> Column:
+        here = _share(t, reach(F.col("own"), F.col("after"), t))
+        earlier = F.when(F.size("above") > 0, _share(t, reach(F.col("above"), F.concat("own", "after"), t))).otherwise(0.0)
+        return (here >= earlier) & (here > _share(t, reach(F.col("next"), F.col("later"), t))) & (_share(t, F.col("next")) < overlap)
+
+    rows = rows.withColumn("alone", alone).withColumn("held", F.when(F.size("alone") > 0, F.col("alone")).otherwise(F.filter("held", starts_here)))
+    rows = rows.where(F.size("held") > 0)
+    most = F.array_max(F.transform("held", lambda t: t["n"]))
+    words = F.when(F.size("alone") > 0, F.col("own")).otherwise(F.concat("own", F.slice("after", F.lit(1), most - 1)))
+    rows = rows.withColumn("words", words)
+    return rows.select("doc_id", "paragraph", "words", F.transform("held", lambda t: F.struct(
+        t["family"].alias("family"), _share(t, F.col("words")).alias("share"))).alias("held"))
 
 
 def _vectors(rows: DataFrame) -> DataFrame:
@@ -134,23 +203,22 @@ def least_score(model: LogisticRegressionModel, notices: DataFrame, ordinary: Da
 def find_licences(docs: DataFrame, overlap: float = 0.75) -> DataFrame:
     """The licence notices in ``text``: ``doc_id``, ``paragraph``, ``family``, ``score`` and ``overlap``.
 
-    ``docs`` needs ``doc_id`` and ``text``; every paragraph of every text is classified. About
-    ``SAMPLE`` paragraphs without the words of a template teach the model ordinary text, and
-    as many others (half of all lines in a small table) help to set the score that a notice needs. ``overlap`` is the least share of
-    a template's words that the paragraph must hold. Null and empty texts have no notices;
+    ``docs`` needs ``doc_id`` and ``text``. ``paragraph`` is the line, from 0, in which the notice starts; it may be
+    wrapped over several. About ``SAMPLE`` lines without the words of a template teach the model ordinary text, and
+    as many others (half of all lines in a small table) help to set the score that a notice needs. ``overlap``, above 0,
+    is the least share of a template's words that the notice must hold. Null and empty texts have no notices;
     rows without id are searched like others.
     """
-    lines = paragraphs(docs)
     many = docs.select(F.sum(F.size(F.split("text", "\n")))).first()[0] or 1
     part = F.pmod(F.xxhash64("line"), F.lit(1_000_000_000)) / 1e9 * F.lit(max(2.0, many / SAMPLE))
     ordinary = F.greatest(*map(_overlap, TEMPLATES)) < 0.5
-    sample = lines.where(part < 2).dropDuplicates(["line"]).where(ordinary).withColumn("part", part).cache()
+    sample = lines_with_words(docs).where(part < 2).dropDuplicates(["line"]).where(ordinary).withColumn("part", part).cache()
     model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.3, maxIter=40).fit(
         _vectors(_training_rows(docs, sample.where("part < 1"))).coalesce(2))
     least = least_score(model, _unseen_notices(docs), sample.where("part >= 1"))
     sample.unpersist()
 
-    found = _scored(model, lines).where(F.col("score") > least)
-    held = F.coalesce(*(F.when(F.col("family") == family, _overlap(family)) for family in TEMPLATES))
-    return found.withColumn("overlap", held).where(F.col("overlap") >= overlap).select(
+    found = _scored(model, notices(docs, overlap)).where(F.col("score") > least)
+    shares = F.transform(F.filter("held", lambda t: t["family"] == F.col("family")), lambda t: t["share"])
+    return found.withColumn("overlap", F.array_max(shares)).where(F.col("overlap") >= overlap).select(
         "doc_id", "paragraph", "family", "score", "overlap")

@@ -91,6 +91,32 @@ def test_licence_notices(texts):
     assert find_licences(texts([])).collect() == []
 
 
+def test_wrapped_licence_notices(texts):
+    plain = [(i, f"The committee met on day {i} to talk of the new road.\nNo version of the plan was under way, and work is at rest.") for i in range(60)]
+    mit = """Copyright (c) 2020 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    bsd = """# Copyright 2020 The Authors.
+# All rights reserved.
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are
+# met:
+#
+# * Redistributions of source code must retain the above copyright notice."""
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    parted = "Permission is hereby granted, free of charge, to any person\n\nobtaining a copy of this software and associated documentation files"
+    docs = texts(plain + [(100, mit), (101, bsd), (102, gpl), (103, parted), (None, mit)])
+    got = sorted(((r["doc_id"] or 0, r["paragraph"], r["family"]) for r in find_licences(docs).collect()))
+    assert got == [(0, 2, "MIT"), (100, 2, "MIT"), (101, 2, "BSD"), (102, 1, "GPL")]
+
+
 def test_one_ordinary_line_like_a_licence_moves_no_bar(texts):
     plain = [(i, f"The committee met on day {i} to talk of the new road.") for i in range(300)]
     like = [(1000 + i, f"modification, are permitted provided that the following conditions of rule {i}") for i in range(6)]
