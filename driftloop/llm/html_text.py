@@ -20,6 +20,8 @@ SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blo
 BLOCKS = SPACED | {"address", "article", "aside", "body", "caption", "dd", "details", "dialog", "div", "dt", "figcaption", "footer",
                    "form", "header", "hr", "html", "li", "main", "nav", "option", "section", "summary", "tr", "tbody", "thead", "tfoot"}
 CELLS = {"td", "th"}
+# A table with one of these in a cell lays out a page.
+LAYOUT = {"table", "h1", "h2", "h3", "h4", "h5", "h6", "article", "aside", "footer", "form", "header", "main", "nav", "section"}
 # What may stand in <head>, and what hides such tags from it; anything else begins the body.
 IN_HEAD = {"html", "head", "base", "link", "meta", "title", "style", "script", "noscript", "template"}
 CLOSED_IN_HEAD = {"title", "style", "script", "noscript", "template"}
@@ -38,7 +40,7 @@ class Element:
     """An open element: loose text, and finished blocks as (lines, blank lines around)."""
 
     def __init__(self, tag: str, hidden: bool = False, exact: bool = False, span: int = 1):
-        self.tag, self.hidden, self.exact, self.span, self.number = tag, hidden, exact, span, 1
+        self.tag, self.hidden, self.exact, self.span, self.number, self.layout = tag, hidden, exact, span, 1, False
         self.parts: list[str | tuple[list[str], int]] = []
         self.rows: list[list[tuple[list[str], int]]] = []
 
@@ -71,10 +73,13 @@ class Element:
         return out
 
 
-def _table(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Rows of cells in columns; cells that hold more than a short line stand below each other."""
+def _table(rows: list[list[tuple[list[str], int]]], layout: bool = False) -> list[str]:
+    """Rows of cells in columns, or all cells below each other if the table only lays out a page.
+
+    Lines of over ``WIDEST`` characters don't widen their column; what follows in the row moves to the right.
+    """
     rows = [row for row in rows if any(lines for lines, _ in row)]
-    if any(len(lines) > 1 or len("".join(lines)) > WIDEST for row in rows for lines, _ in row):
+    if layout:
         return [line for row in rows for lines, _ in row for line in lines]
     widths: list[int] = []
     for row in rows:
@@ -82,15 +87,17 @@ def _table(rows: list[list[tuple[list[str], int]]]) -> list[str]:
         for lines, span in row:
             widths.extend([0] * (at + span - len(widths)))
             if span == 1:
-                widths[at] = max(widths[at], len("".join(lines)))
+                widths[at] = max([widths[at], *(len(line) for line in lines if len(line) <= WIDEST)])
             at += span
     out = []
     for row in rows:
-        at, line = 0, ""
-        for lines, span in row:
-            line += "".join(lines).ljust(sum(widths[at:at + span]) + 2 * span)
-            at += span
-        out.append(line.rstrip())
+        for i in range(max(len(lines) for lines, _ in row)):
+            at, line = 0, ""
+            for lines, span in row:
+                text = lines[i] if i < len(lines) else ""
+                line += (text + "  ").ljust(sum(widths[at:at + span]) + 2 * span)
+                at += span
+            out.append(line.rstrip())
     return out
 
 
@@ -114,6 +121,8 @@ class Page(HTMLParser):
             done, outer = self.open.pop(), self.open[-1]
             if done.hidden:
                 continue
+            if done.tag in LAYOUT and self._find(CELLS, {"table", "caption"}):
+                next(e for e in reversed(self.open) if e.tag in ("table", "html")).layout = True
             if done.tag in CELLS:
                 row = next((e for e in reversed(self.open) if e.tag in ("tr", "table")), outer)
                 row.rows = row.rows or [[]]
@@ -128,7 +137,7 @@ class Page(HTMLParser):
             elif done.tag in BLOCKS:
                 lines = done.lines()
                 if done.tag == "table":
-                    lines += _table(done.rows)
+                    lines += _table(done.rows, done.layout)
                 if done.tag in ("li", "dd", "blockquote") and lines:
                     mark = {"li": f"{done.number}. " if done.number else "- ", "dd": "  ", "blockquote": "> "}[done.tag]
                     rest = mark if done.tag == "blockquote" else " " * len(mark)

@@ -33,6 +33,13 @@ def test_head_without_end_tag():
     assert page_text("<head><noscript><img src=x>no</noscript><template><p>no</template></head>text") == "text"
 
 
+def test_tables_keep_rows_with_long_cells():
+    long = "word " * 20 + "end"
+    assert page_text(f"<table><tr><td>a<td>{long}<td>1<tr><td>bcd<td>x<br>y<td>2</table>") == f"a    {long}  1\nbcd  x  2\n     y"
+    assert page_text("<table><tr><td><h1>Menu</h1>one<td>two</table>") == "Menu\n\none\ntwo"
+    assert page_text("<table><tr><td><table><tr><td>a<td>b</table><td>c</table>") == "a  b\nc"
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a", "old"), (2, None, None, None)], "page_id bigint, url string, html string, text string")
     assert [tuple(r) for r in extract_text(pages).collect()] == [(1, "u", "a"), (2, None, "")]
