@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftloop.llm.byte_pairs import decode_ids, encode_texts
 from driftloop.llm.decontaminate import find_benchmark_passages
 from driftloop.llm.html_text import extract_text
 from driftloop.llm.language_id import fit_languages, identify_languages
@@ -14,6 +15,7 @@ from driftloop.llm.license_scan import find_licences
 from driftloop.llm.mixing import mix_sources
 from driftloop.llm.quality_rules import MEASURES, apply_quality_rules
 from driftloop.llm.simhash import near_duplicates
+from driftloop.llm.source_divergence import audit_sources
 from driftloop.llm.substring_dedup import drop_repeated_passages
 from driftloop.llm.suffix_dedup import drop_repeated_bytes
 from driftloop.llm.token_counts import count_tokens
@@ -88,3 +90,20 @@ def repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
     """What is left of each document once strings of 100 bytes that stand earlier are gone."""
     done = drop_repeated_bytes(read_table(spark, base, "documents"))
     return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words each favours."""
+    return audit_sources(read_table(spark, base, "documents"))
+
+
+def token_round_trip(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
+    """Token ids of each document, and the text that they decode to, as digests.
+
+    ``vocabulary`` defaults to the byte-level file for many languages in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    done = decode_ids(encode_texts(read_table(spark, base, "documents"), path), path)
+    return done.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                       F.sha2("text", 256).alias("decoded_sha256"))
