@@ -185,11 +185,14 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     of a ``.tiktoken`` file. A null or empty text has no ids; texts are never cut, and a row's
     result depends on its own text alone.
     """
-    held = docs.sparkSession.sparkContext.broadcast(Encoder(read_ranks(vocabulary)))
+    held = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(vocabulary)})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The encoder stays in the worker's copy of the ranks, so that later tasks find it there.
+        kept = held.value
+        encoder = kept["encoder"] = kept.get("encoder") or Encoder(kept["ranks"])
         for batch in batches:
-            ids = [held.value.encode(text.as_py() or "") for text in batch.column("text")]
+            ids = [encoder.encode(text.as_py() or "") for text in batch.column("text")]
             bounds = np.cumsum([0, *map(len, ids)]) // 4
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.frombuffer(b"".join(ids), np.int32))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])

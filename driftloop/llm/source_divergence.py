@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftloop.llm.term_transducer import TermTransducer
+from driftloop.llm.term_transducer import TermTransducer, compile_terms
 from driftloop.session import cut_lineage
 
 LEAST_DOCUMENTS = 30
@@ -67,7 +67,7 @@ def kept_terms(texts: DataFrame, least: int) -> DataFrame:
 def _recount(held, first: int):
     """Counts of the terms of one transducer in each source's texts."""
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary: TermTransducer = held.value
+        vocabulary = TermTransducer(*held.value)
         entries: dict[str, tuple[int, int]] = {}
         for batch in batches:
             groups: dict[tuple[str, str], int] = {}
@@ -101,7 +101,7 @@ def count_terms(texts: DataFrame, terms: DataFrame, block: int = BLOCK) -> DataF
     spark, total, out = texts.sparkSession, terms.count(), None
     for first in range(0, max(1, total), block):
         rows = terms.where(F.col("ordinal").between(first, first + block - 1)).orderBy("ordinal").select("key").toLocalIterator(prefetchPartitions=True)
-        held = spark.sparkContext.broadcast(TermTransducer(row["key"].encode() for row in rows))
+        held = spark.sparkContext.broadcast(compile_terms(row["key"].encode() for row in rows))
         part = texts.mapInArrow(_recount(held, first), "lang string, source string, ordinal bigint, n bigint")
         out = part if out is None else out.unionByName(part)
     return cut_lineage(out.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n")), "counts")

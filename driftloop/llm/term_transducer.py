@@ -5,7 +5,7 @@ equal ones at once, so beginnings and endings are stored once. Each step adds th
 that sort before the branch taken; over a whole key these add up to the key's ordinal.
 
 The steps lie in flat arrays that many words can follow side by side with NumPy: the step of
-``state`` on ``byte`` is at ``state + byte`` if that slot belongs to ``state``.
+``state`` on ``byte`` is at ``start[state] + byte`` if that slot belongs to ``state``.
 """
 
 from __future__ import annotations
@@ -18,47 +18,52 @@ END = 32
 ALPHABET = 256
 
 
-class TermTransducer:
-    """Ordinals of the keys it was built from; the keys hold no space."""
-
-    def __init__(self, keys: Iterable[bytes]):
-        self._pack(*_minimal_states(keys))
-
-    def _pack(self, states: list[tuple[tuple[int, int], ...]], sizes: list[int]) -> None:
-        """Give each state a base so that the slots of no two states overlap."""
-        places, used, free = [0] * len(states), set(), 0
-        taken = bytearray(ALPHABET * 2)
-        for number in sorted(range(len(states)), key=lambda n: -len(states[n])):
-            letters = [byte for byte, _ in states[number]]
-            while taken[free]:
-                free += 1
-            base = max(0, free - letters[0]) if letters else 0
-            while base in used or any(taken[base + byte] for byte in letters):
-                base += 1
-                if base + ALPHABET > len(taken):
-                    taken.extend(bytes(len(taken)))
-            for byte in letters:
-                taken[base + byte] = 1
-            if letters:
-                used.add(base)
-            places[number] = base
-            if base + 2 * ALPHABET > len(taken):
+def compile_terms(keys: Iterable[bytes]) -> tuple[np.ndarray, ...]:
+    """The arrays of a transducer over sorted, distinct keys without spaces.
+
+    States with many steps are placed first; those with one step then fill the gaps.
+    """
+    states, sizes = _minimal_states(keys)
+    taken, start = bytearray(2 * ALPHABET), np.zeros(len(states) + 1, np.int32)
+    free = at = 0
+    steps_before = ALPHABET
+    for number in sorted(range(len(states)), key=lambda n: -len(states[n])):
+        letters = [byte for byte, _ in states[number]]
+        if not letters:
+            break
+        free = taken.index(0, free)
+        at = free if len(letters) < steps_before or len(letters) == 1 else at
+        steps_before = len(letters)
+        while any(taken[at - letters[0] + byte] for byte in letters):
+            at += 1
+            if at + 2 * ALPHABET > len(taken):
                 taken.extend(bytes(len(taken)))
-        slots = max(used, default=0) + 2 * ALPHABET
-        self.dead = slots - ALPHABET
-        self.owner, self.target, self.before = np.full(slots, -1, np.int32), np.zeros(slots, np.int32), np.zeros(slots, np.int32)
-        for number, steps in enumerate(states):
-            base, before = places[number], 0
-            for byte, after in steps:
-                self.owner[base + byte], self.target[base + byte], self.before[base + byte] = base, places[after], before
-                before += sizes[after]
-        self.root = places[-1] if len(states) > 1 else self.dead
+        for byte in letters:
+            taken[at - letters[0] + byte] = 1
+        start[number] = at - letters[0]
+    # A slot before the first one is among the last ones, which belong to no state.
+    owner, target, before = (np.full(len(taken) + ALPHABET, fill, np.int32) for fill in (-1, 0, 0))
+    for number, steps in enumerate(states):
+        passed = 0
+        for byte, after in steps:
+            slot = start[number] + byte
+            owner[slot], target[slot], before[slot] = number, after, passed
+            passed += sizes[after]
+    return start, owner, target, before
+
+
+class TermTransducer:
+    """Ordinals of the keys from which the arrays were compiled."""
+
+    def __init__(self, start: np.ndarray, owner: np.ndarray, target: np.ndarray, before: np.ndarray):
+        self.start, self.owner, self.target, self.before = start, owner, target, before
+        self.root, self.dead = len(start) - 2, len(start) - 1
 
     def enter(self, beginning: bytes) -> tuple[int, int]:
         """State and ordinal so far after the first bytes of a key."""
         state, ordinal = self.root, 0
         for byte in beginning:
-            slot = state + byte
+            slot = self.start[state] + byte
             if self.owner[slot] != state:
                 return self.dead, 0
             state, ordinal = int(self.target[slot]), ordinal + int(self.before[slot])
@@ -70,7 +75,7 @@ class TermTransducer:
         word, at = np.arange(len(starts)), starts
         while len(word):
             byte = data[at]
-            slot = states + byte
+            slot = self.start[states] + byte
             known = np.flatnonzero(self.owner[slot] == states)
             word, at, slot, ordinals = word[known], at[known] + 1, slot[known], ordinals[known]
             ordinals = ordinals + self.before[slot]
