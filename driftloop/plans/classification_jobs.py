@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -230,12 +231,13 @@ def classification_train_job(spark: SparkSession, base: str, case: Classificatio
         dictionary = category_dictionary(day, case.categorical, stored)
         write_version(spark, dictionary, root, s)
         dictionary = dictionary.select("column_name", "value", "code")
-    prepared = split_rows(prepare(case, day, dictionary), case.id_col, case.seed, case.train_size)
+    prepared = split_rows(prepare(case, day, dictionary), case.id_col, case.seed, case.train_size).persist(StorageLevel.MEMORY_AND_DISK)
     train = prepared.where(F.col("split") == "train")
     validation = prepared.where(F.col("split") == "validation")
     snap = f"{home}/snapshots/{case.usecase}"
     train = publish(spark, train, f"{snap}/train", s)
     validation = publish(spark, validation, f"{snap}/validation", s)
+    prepared.unpersist()
     balanced = publish(spark, balance(spark, case, train), f"{snap}/balanced", s)
 
     league = registry(spark, base, home, s)

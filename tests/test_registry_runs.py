@@ -3,8 +3,10 @@
 import datetime as dt
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from driftloop.operators.classify import roc_auc
 from driftloop.operators.models import BoostingParams, boost_with_patience, last_and_best_round, score
 from driftloop.plans import classification_jobs as jobs
 from driftloop.plans.income import prepare_with_user_step, tidy_records
@@ -61,6 +63,34 @@ def test_best_round_is_the_fit_of_so_many_rounds(spark, tmp_path):
     assert rows_of(score(type(model).load(f"{tmp_path}/model"), rows, ["a", "b"])) == rows_of(score(alone, rows, ["a", "b"]))
 
 
+def test_every_round_grows_one_tree_and_is_judged_by_its_margins(spark, monkeypatch):
+    grown, grow = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: grown.append(1) or grow(self, rows))
+    rows = spark.range(300).select(F.expr("id % 17 * 1.0").alias("a"), F.expr("id % 23 * 1.0").alias("b"),
+                                   F.expr("cast(id % 17 + id % 5 + id % 23 > 19 as int)").alias("label"), F.expr("id % 4 = 0").alias("held"))
+    model, scores, best = boost_with_patience(rows, ["a", "b"], "label", "held", BoostingParams(max_rounds=13, max_depth=2, patience=12))
+    assert len(grown) == 13 and len(scores) in (12, 13) or best == 1
+    auc = roc_auc(score(model, rows.where("held"), ["a", "b"]), []).first()["auc"]
+    assert abs(auc - max(scores)) < 1e-12 and scores.index(max(scores)) == best - 1
+
+
+def test_replayed_runs_build_on_each_other(spark, sf001, monkeypatch):
+    """Every day asks for a new model here; small models keep the test short."""
+    def drifted(spark, base, case, day, champion, run, home):
+        spark.createDataFrame([(True,)], "retrain boolean").write.mode("overwrite").parquet(f"{home}/reports/{case.usecase}/drift_report/run_id={run}")
+        return spark.createDataFrame([(True,)], "retrain boolean")
+
+    monkeypatch.setattr(jobs, "write_reports", drifted)
+    monkeypatch.setattr(jobs, "params_for", lambda case: BoostingParams(max_rounds=2, max_depth=2))
+    monkeypatch.setattr(jobs, "champion_challenger", lambda metrics, role, strict: spark.createDataFrame([(next(verdicts),)], "promote boolean"))
+    verdicts = iter([True, True, False])
+    first = rows_of(jobs.income_backfill_job(spark, sf001, "2024-04-24", "2024-04-24"))
+    both = jobs.income_backfill_job(spark, sf001, "2024-04-24", "2024-04-25").orderBy("run_date").collect()
+    assert [tuple(both[0])] == first
+    assert both[0]["champion_after"].date() == both[0]["run_date"] and both[0]["promoted"]
+    assert both[1]["champion_before"] == both[1]["champion_after"] == both[0]["champion_after"] and not both[1]["promoted"]
+
+
 def test_missing_champion_is_fitted_with_the_configured_rounds(spark, sf001, tmp_path, monkeypatch):
     asked = []
 
