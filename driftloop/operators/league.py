@@ -99,19 +99,22 @@ def league_record_prediction(league: DataFrame, key_value: str, pred_path: str,
         for c in league.columns])
 
 
-def league_upsert_series(league: DataFrame, new_rows: DataFrame, key: str = "sku") -> DataFrame:
-    """Each key of ``new_rows`` gets its new row as production and its older rows archived;
-    rows of other keys keep every value. A row already stored for the same run is replaced."""
-    cols = league.columns
-    old = league.join(new_rows.select(key, "src_run_dt"), on=[key, "src_run_dt"], how="left_anti")
-    touched = new_rows.select(key).distinct().withColumn("_touched", F.lit(True))
-    archived = (old.join(touched, on=key, how="left")
-                .withColumn("tag", F.when(F.col("_touched"), F.lit(ARCHIVED)).otherwise(F.col("tag"))))
-    new = new_rows.withColumn("tag", F.lit(PRODUCTION))
-    for c in cols:
-        if c not in new.columns:
-            new = new.withColumn(c, F.lit(None).cast(league.schema[c].dataType))
-    return archived.select(*cols).unionByName(new.select(*cols))
+def apply_series_runs(league: DataFrame, runs: DataFrame, key: str = "sku") -> DataFrame:
+    """The registry after stored runs, in one plan however many there are.
+
+    ``runs`` holds new rows with ``key``, ``src_run_dt``, some of the league's other columns, and
+    ``kind``. The newest run of a key is its only production row, its other rows are archived;
+    rows of other keys keep every value. A row stored for the same key and run time is replaced;
+    of several kinds of run at one time, the last in alphabetical order counts.
+    """
+    at, known = [key, "src_run_dt"], set(runs.columns)
+    new = runs.select(*at, "kind", *[F.col(c) if c in known else F.lit(None).cast(league.schema[c].dataType).alias(c)
+                                     for c in league.columns if c not in at])
+    new = new.groupBy(*at).agg(F.max_by(F.struct(*[c for c in league.columns if c not in at]), "kind").alias("_new")).select(*at, "_new.*")
+    latest = new.groupBy(key).agg(F.max("src_run_dt").alias("_latest"))
+    rows = league.join(new.select(*at), at, "left_anti").unionByName(new).join(latest, key, "left")
+    tag = F.when(F.col("_latest").isNull(), F.col("tag")).when(F.col("src_run_dt") == F.col("_latest"), PRODUCTION).otherwise(ARCHIVED)
+    return rows.select(*[tag.alias(c) if c == "tag" else F.col(c) for c in league.columns])
 
 
 def league_retention(league: DataFrame, cutoff: int = 7, key: str = "sku") -> DataFrame:

@@ -95,7 +95,7 @@ def roll_forward(shared, n_in: int, n_out: int, multirate: bool, project: np.nda
         pdf = pdf.sort_values("ts")
         train = pdf.loc[pdf[horizon_col] != future_value, "value"].to_numpy(dtype=float)
         ahead = pdf.loc[pdf[horizon_col] == future_value]
-        empty = pd.DataFrame({"sku": [], "model": [], "ts": [], "actual": [], "forecast": [], "info": []})
+        empty = pd.DataFrame(columns=["sku", "model", "ts", "actual", "forecast", "info"])
         if coefs is None or len(ahead) == 0 or len(train) < n_in + n_out:
             return empty
         lo, hi = train.min(), train.max()

@@ -7,18 +7,18 @@ to the run date, daily. Per-series work is a shuffle by key, never a loop over k
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftloop.operators import series as S
 from driftloop.operators.drift import DriftCheck, DriftSpec, normalize_importance
-from driftloop.operators.league import PRODUCTION
+from driftloop.operators.league import PRODUCTION, apply_series_runs
 from driftloop.operators.league import league_retention as keep_newest
-from driftloop.operators.league import league_upsert_series as upsert
+from driftloop.plans.registry import record_series_runs, run_home
 from driftloop.plans.usecases import SERIES
 from driftloop.session import cut_lineage, lake_root
-from driftloop.sources.registry import write_version
 from driftloop.sources.scans import add_months, as_date
 from driftloop.sources.scans import scan_series_window as scan_window
 from driftloop.sources.tables import read_table
@@ -64,6 +64,12 @@ def interpolate_series(spark: SparkSession, base: str) -> DataFrame:
     return S.interpolate_series(regularize_series(spark, base))
 
 
+def filled_series(snapshots: DataFrame, run_date: str = SERIES.run_date) -> DataFrame:
+    """The daily series of the window up to ``run_date`` from raw snapshot rows, gaps filled."""
+    start, end = window_bounds(run_date)
+    return S.interpolate_series(S.regularize_series(S.dedupe_series(S.normalize_series(snapshots, start, end)), end))
+
+
 def interpolate_series_by_step(spark: SparkSession, base: str) -> DataFrame:
     """Each series on a weekly and on a monthly grid, its gaps filled linearly in time."""
     _, end = window_bounds()
@@ -127,29 +133,36 @@ def daily_values(spark: SparkSession, base: str, start=None, end=None) -> DataFr
     return S.dedupe_series(S.normalize_series(read_table(spark, base, "table_snapshots"), start, end))
 
 
-def production_runs(spark: SparkSession, base: str) -> DataFrame:
-    """Each series' production row (latest run if several): sku, run day, model, errors."""
-    league = read_table(spark, base, "series_league")
+def production_runs(league: DataFrame) -> DataFrame:
+    """Each series' production row (latest run if several): sku, run time and day, model, errors."""
     prod = league.where(F.col("tag") == PRODUCTION).groupBy("sku").agg(
         F.max_by(F.struct("src_run_dt", "model", "MAPE", "wMAPE"), "src_run_dt").alias("_p"))
-    return prod.select("sku", F.to_date("_p.src_run_dt").alias("run_day"), "_p.model", "_p.MAPE", "_p.wMAPE")
+    return prod.select("sku", "_p.src_run_dt", F.to_date("_p.src_run_dt").alias("run_day"), "_p.model", "_p.MAPE", "_p.wMAPE")
 
 
-def previous_windows(spark: SparkSession, base: str, values: DataFrame,
+def previous_windows(league: DataFrame, snapshots: DataFrame, prepare: Callable[[DataFrame], DataFrame],
                      months: int = SERIES.training_months) -> DataFrame:
     """Per series with a production run, its values from ``months`` before the run day to
-    the run day, both included. Each key uses its own production row."""
-    runs = production_runs(spark, base).select("sku", "run_day")
+    the run day, both included. Each key uses its own production row.
+
+    ``prepare`` brings the raw snapshot rows into series form. Only days that lie in the window of
+    some series are read.
+    """
+    runs = production_runs(league).select("sku", "run_day")
+    span = runs.agg(F.add_months(F.min("run_day"), -months).alias("first"), F.max("run_day").alias("last")).first()
+    needed = snapshots.where(F.col("snapshot_date").between(F.lit(span["first"]), F.lit(span["last"])) if span["first"] else F.lit(False))
     day = F.to_date("ts")
-    return (values.join(runs, on="sku", how="inner")
+    return (prepare(needed).join(runs, on="sku", how="inner")
             .where((day >= F.add_months("run_day", -months)) & (day <= F.col("run_day")))
             .drop("run_day"))
 
 
-def series_drift(spark: SparkSession, base: str) -> DriftCheck:
-    start, end = window_bounds()
-    p = daily_values(spark, base, start, end).withColumnRenamed("value", "row_count")
-    q = previous_windows(spark, base, daily_values(spark, base)).withColumnRenamed("value", "row_count")
+def series_drift(spark: SparkSession, base: str, run_date: str = SERIES.run_date, league: DataFrame | None = None) -> DriftCheck:
+    """Compare the window up to ``run_date`` with the windows behind the production rows of ``league``."""
+    league = read_table(spark, base, "series_league") if league is None else league
+    p = daily_values(spark, base, *window_bounds(run_date)).withColumnRenamed("value", "row_count")
+    q = previous_windows(league, read_table(spark, base, "table_snapshots"),
+                         lambda rows: S.dedupe_series(S.normalize_series(rows, None, None))).withColumnRenamed("value", "row_count")
     # one value per series and day: a series' values are bounded by the calendar, so the
     # ordered statistics need no value buckets within a series
     spec = DriftSpec(features=["row_count"], thresholds=SERIES.thresholds,
@@ -159,9 +172,9 @@ def series_drift(spark: SparkSession, base: str) -> DriftCheck:
     return DriftCheck(p, q, spec, importance, SERIES.delta)
 
 
-def drift_by_series(spark: SparkSession, base: str) -> DataFrame:
+def drift_by_series(spark: SparkSession, base: str, run_date: str = SERIES.run_date, league: DataFrame | None = None) -> DataFrame:
     """Drift of each series against its production training window, with a verdict."""
-    check = series_drift(spark, base)
+    check = series_drift(spark, base, run_date, league)
     scores = check.scores().select("sku", "drift_score")
     decision = check.decision().select("sku", "cold_start", "retrain")
     present = check.pair.where(F.col("_side") == "P").select("sku").distinct()
@@ -170,15 +183,16 @@ def drift_by_series(spark: SparkSession, base: str) -> DataFrame:
 
 def previous_series_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Raw rows of the window each production forecast was trained on (repeats kept)."""
-    rows = S.normalize_series(read_table(spark, base, "table_snapshots"), None, None, extra=())
-    return previous_windows(spark, base, rows).select("sku", "ts", "row_count")
+    windows = previous_windows(read_table(spark, base, "series_league"), read_table(spark, base, "table_snapshots"),
+                               lambda rows: S.normalize_series(rows, None, None, extra=()))
+    return windows.select("sku", "ts", "row_count")
 
 
 def reuse_stable_series(spark: SparkSession, base: str) -> DataFrame:
     """Series without drift keep their production model and errors; others take the new
     board's best model."""
     drift = cut_lineage(drift_by_series(spark, base), "drift").select("sku", "retrain")
-    prod = production_runs(spark, base).select("sku", "model", "MAPE", "wMAPE")
+    prod = production_runs(read_table(spark, base, "series_league")).select("sku", "model", "MAPE", "wMAPE")
     best = best_model_per_series(spark, base)
     reused = (drift.where(~F.col("retrain")).join(prod, on="sku", how="inner")
               .select("sku", F.lit("reused").alias("source"), "model", "MAPE", "wMAPE"))
@@ -188,17 +202,16 @@ def reuse_stable_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def league_upsert_series(spark: SparkSession, base: str) -> DataFrame:
-    """Registry after making each retrained series' best model production; written as a
-    new registry version."""
-    league = read_table(spark, base, "series_league")
+    """Registry after making each retrained series' best model production.
+
+    The new rows are stored as a change of their own, which later runs read."""
     drifted = drift_by_series(spark, base).where(F.col("retrain")).select("sku")
     board = best_model_per_series(spark, base).join(drifted, on="sku", how="left_semi")
     run_col = F.lit(UPSERT_RUN.isoformat(" ")).cast("timestamp_ntz")
-    new_rows = cut_lineage(board.select(run_col.alias("src_run_dt"), "sku", "model", "MAPE", "wMAPE"), "series-board")
-    updated = upsert(league, new_rows, "sku")
-    stored = write_version(spark, updated, f"{lake_root(spark)}/registry/series_league",
-                           UPSERT_RUN.strftime("%Y%m%d%H%M%S"))
-    return stored.select("src_run_dt", "sku", "tag", "model", "MAPE", "wMAPE")
+    changes = record_series_runs(board.select(run_col.alias("src_run_dt"), "sku", "model", "MAPE", "wMAPE"),
+                                 run_home(spark, base), "board", UPSERT_RUN.strftime("%Y%m%d%H%M%S"))
+    updated = apply_series_runs(read_table(spark, base, "series_league"), changes)
+    return updated.select("src_run_dt", "sku", "tag", "model", "MAPE", "wMAPE")
 
 
 def league_retention(spark: SparkSession, base: str) -> DataFrame:

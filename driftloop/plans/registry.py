@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftloop.operators.league import apply_changes, league_champion
+from driftloop.operators.league import apply_changes, apply_series_runs, league_champion, league_retention
+from driftloop.plans.usecases import SERIES
 from driftloop.session import lake_root
 from driftloop.sources.registry import path_exists
 from driftloop.sources.scans import training_day
@@ -45,6 +46,27 @@ def record_change(rows: DataFrame, home: str, usecase: str, kind: str, run: str)
      .coalesce(1).write.mode("overwrite").parquet(f"{home}/registry/usecase={usecase}/kind={kind}/run={run}"))
 
 
+def record_series_runs(rows: DataFrame, home: str, kind: str, run: str) -> DataFrame:
+    """Store the registry rows that a forecasting run adds, and return them with their ``kind``."""
+    path = f"{home}/series_runs/kind={kind}/run={run}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).withColumn("kind", F.lit(kind))
+
+
+def series_registry(spark: SparkSession, base: str, home: str, before: str) -> DataFrame:
+    """The given series registry after the runs older than ``before`` that are stored under ``home``.
+
+    Each series keeps its newest rows once a run is stored.
+    """
+    league = read_table(spark, base, "series_league")
+    if not path_exists(spark, f"{home}/series_runs"):
+        return league
+    fields = [f for f in league.schema.fields if f.name != "tag"]
+    schema = T.StructType([*fields, T.StructField("kind", T.StringType()), T.StructField("run", T.StringType())])
+    runs = spark.read.schema(schema).parquet(f"{home}/series_runs").where(F.col("run") < before)
+    return league if runs.isEmpty() else league_retention(apply_series_runs(league, runs.drop("run")), SERIES.tracking_cutoff)
+
+
 def production_row(league: DataFrame, usecase: str) -> dict | None:
     """The production row of a use case, or None on cold start."""
     keys = league.sparkSession.createDataFrame([(usecase,)], "usecase string")
