@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import driftloop
 from driftloop.operators import series as S
-from driftloop.operators.forecasters import PER_SERIES, per_series_forecasts
+from driftloop.operators.forecasters import PER_SERIES, Forecaster, forecasts_or_reasons, per_series_forecasts, repeat_last
 from driftloop.operators.windows import fit_pooled, roll_forward, scaled_train, trend_season_basis
 from driftloop.plans import forecast as P
 from driftloop.plans.registry import record_series_runs, run_home, series_registry
@@ -128,6 +128,27 @@ def backtest_board(forecasts: DataFrame) -> DataFrame:
     return S.error_measures(forecasts, ["sku", "model"]).select("sku", "model", "MAPE", "wMAPE")
 
 
+def backtest_own_models(spark: SparkSession, base: str, own: dict[str, Forecaster] | None = None,
+                        built_in: tuple[str, ...] = ("naive_last",)) -> DataFrame:
+    """Backtest the caller's forecasters beside built-in ones, and mark each series' best.
+
+    ``own`` maps names to forecasters, by default two that repeat the last week and the last half
+    year. Where one fails, only that series lacks it; the reasons are kept under the lake in
+    ``backtests/failures``.
+    """
+    known = {"naive_last": repeat_last(1), **PER_SERIES}
+    if unknown := [name for name in built_in if name not in known]:
+        raise ValueError(f"unknown forecasting models: {unknown}")
+    own = {"last_week": repeat_last(7), "last_half_year": repeat_last(182)} if own is None else own
+    models = {name: known[name] for name in built_in} | own
+    tried = cut_lineage(P.temporal_split(spark, base).select("sku", "ts", "value", "split").groupBy("sku").applyInPandas(
+        forecasts_or_reasons(models), FORECAST_SCHEMA), "own-backtest")
+    tried.where("ts is null").select("sku", "model", F.col("info").alias("reason")).write.mode("overwrite").parquet(f"{run_home(spark, base)}/backtests/failures")
+    done = tried.where("ts is not null")
+    best = S.best_model(backtest_board(done), list(models)).select("sku", F.col("model").alias("best"))
+    return done.join(best, "sku").select("sku", "model", "ts", "actual", "forecast", (F.col("model") == F.col("best")).alias("is_best"))
+
+
 def best_or_naive(keys: DataFrame, board: DataFrame) -> DataFrame:
     """The board's best model for each key; the last value repeated where none could be fitted."""
     best = S.best_model(board, list(SERIES.allowed_models)).select("sku", "model", "MAPE", "wMAPE")

@@ -14,9 +14,12 @@ from driftloop.operators.classify import roc_auc
 from driftloop.operators.models import BoostingParams, score, train_boosted_trees
 from driftloop.operators.models import feature_importance as model_importance
 from driftloop.operators.drift import DriftCheck, DriftSpec
+from driftloop.plans.registry import run_home
 from driftloop.plans.usecases import FRAUD
-from driftloop.session import lake_root, ordered_buckets
-from driftloop.sources.tables import read_table
+from driftloop.session import ordered_buckets
+from driftloop.sources.registry import path_exists
+from driftloop.sources.tables import SCHEMAS, read_table, table_path
+from driftloop.streaming.scoring import start_scoring
 
 THRESHOLD = 0.9
 
@@ -90,12 +93,6 @@ TRAIN_START, TRAIN_END, SCORE_DAY = "2024-03-01", "2024-04-28", "2024-04-29"
 FRAUD_BOOSTING = BoostingParams(max_rounds=300, max_depth=3, column_sample=1.0, seed=FRAUD.seed)
 
 
-def _stamp(base: str) -> str:
-    import hashlib
-
-    return hashlib.md5(base.encode()).hexdigest()[:10]
-
-
 def training_rows(spark: SparkSession, base: str) -> DataFrame:
     """Labelled card payments of the training window, with an 80/20 validation indicator."""
     card = read_table(spark, base, "card_transactions")
@@ -105,17 +102,13 @@ def training_rows(spark: SparkSession, base: str) -> DataFrame:
         "is_validation", F.col("split") == "validation").withColumn("label", F.col("Class"))
 
 
-def fraud_model(spark: SparkSession, base: str):
+def fraud_model(spark: SparkSession, base: str) -> PipelineModel:
     """The boosted-tree fraud model of the training window, trained once and stored under the
     lake (later calls load it)."""
-    path = f"{lake_root(spark)}/models/fraud/{_stamp(base)}/{TRAIN_START}_{TRAIN_END}"
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        model = train_boosted_trees(training_rows(spark, base), FRAUD.features, "label", "is_validation",
-                                    FRAUD_BOOSTING)
-        model.write().overwrite().save(path)
-        return model
+    path = f"{run_home(spark, base)}/models/{FRAUD.usecase}/{TRAIN_START}_{TRAIN_END}"
+    if not path_exists(spark, f"{path}/stages"):
+        train_boosted_trees(training_rows(spark, base), FRAUD.features, "label", "is_validation", FRAUD_BOOSTING).write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def batch_score(spark: SparkSession, base: str) -> DataFrame:
@@ -125,6 +118,20 @@ def batch_score(spark: SparkSession, base: str) -> DataFrame:
     return score(model, day, FRAUD.features).select("txn_id", "dt", "Class", "pred_score")
 
 
+def fraud_score_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Payments from the scoring day on, read as a stream: each scored once, with the model of ``batch_score``.
+
+    A later call goes on where the last one ended, and scores what has landed since.
+    """
+    home = f"{run_home(spark, base)}/streams/{FRAUD.usecase}"
+    # In braces, because a stream reads a table that is a single file only through a pattern.
+    query = start_scoring(spark, table_path(base, "{card_transactions}"), SCHEMAS["card_transactions"], F.col("dt") >= F.lit(SCORE_DAY).cast("date"),
+                          fraud_model(spark, base), FRAUD.features, "txn_id", ["txn_id", "dt", "event_time"], f"{home}/scores",
+                          f"{home}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return spark.read.schema("txn_id bigint, dt date, event_time timestamp_ntz, pred_score double").parquet(f"{home}/scores")
+
+
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     """Fraud model importances, highest first, summing to 1."""
     pairs = model_importance(fraud_model(spark, base), FRAUD.features)

@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from driftloop.operators.league import league_promote, league_record_prediction, league_retention, league_upsert_series
+from driftloop.operators.league import apply_series_runs, league_promote, league_record_prediction, league_retention
 from driftloop.operators.recommend import approx_top_n_by_dot, top_n_by_dot
 
 SCHEMA = "usecase string, src_run_dt timestamp_ntz, tag string, pred_bq_path string, pred_job_id string, " \
@@ -55,8 +55,8 @@ def test_upsert_series_touches_only_board_keys(spark):
     league = spark.createDataFrame([(dt.datetime(2024, 1, 1), "a", "production", "m1"),
                                     (dt.datetime(2024, 1, 1), "b", "production", "m1")],
                                    "src_run_dt timestamp_ntz, sku string, tag string, model string")
-    new = spark.createDataFrame([(dt.datetime(2024, 2, 1), "a", "m2")], "src_run_dt timestamp_ntz, sku string, model string")
-    got = {(r["sku"], r["src_run_dt"].month): r["tag"] for r in league_upsert_series(league, new).collect()}
+    new = spark.createDataFrame([(dt.datetime(2024, 2, 1), "a", "m2", "forecast")], "src_run_dt timestamp_ntz, sku string, model string, kind string")
+    got = {(r["sku"], r["src_run_dt"].month): r["tag"] for r in apply_series_runs(league, new).collect()}
     assert got == {("a", 1): "archived", ("a", 2): "production", ("b", 1): "production"}
 
 

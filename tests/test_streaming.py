@@ -4,7 +4,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from driftloop.operators.models import BoostingParams, score, train_boosted_trees
+from driftloop.plans.usecases import FRAUD
+from driftloop.sources.tables import SCHEMAS
 from driftloop.streaming.monitor import start_drift_monitor
+from driftloop.streaming.scoring import start_scoring
 
 
 def test_monitor_writes_one_report_per_landed_day(spark, sf001):
@@ -18,3 +22,25 @@ def test_monitor_writes_one_report_per_landed_day(spark, sf001):
     reports = spark.read.parquet(f"{scratch}/reports")
     per_day = {r["dt"].isoformat(): r["count"] for r in reports.groupBy("dt").count().collect()}
     assert per_day == {"2024-04-28": 10, "2024-04-29": 10}
+
+
+def test_each_payment_is_scored_once_whatever_the_order(spark, sf001, tmp_path):
+    columns = ["txn_id", "dt", "event_time"]
+    cards = spark.read.schema(SCHEMAS["card_transactions"]).parquet(f"{sf001}/card_transactions.parquet")
+    rows = cards.where("dt >= '2024-04-25'").coalesce(1).persist()
+    model = train_boosted_trees(cards.where("dt < '2024-04-25' and Class is not null"), FRAUD.features, "Class", None, BoostingParams(max_rounds=2, max_depth=2))
+    landing = f"{tmp_path}/landing"
+
+    def run(scores):
+        start_scoring(spark, landing, SCHEMAS["card_transactions"], F.col("dt") >= "2024-04-26", model, FRAUD.features, "txn_id", columns,
+                      f"{tmp_path}/{scores}", f"{tmp_path}/{scores}-state", available_now=True, files_at_once=1).awaitTermination()
+        return sorted(map(tuple, spark.read.parquet(f"{tmp_path}/{scores}").select(*columns, "pred_score").collect()))
+
+    rows.where("txn_id % 3 = 0").write.parquet(landing)
+    first = run("live")
+    # the query has ended; after its restart, old payments land again beside new ones
+    rows.where("txn_id % 3 < 2").write.mode("append").parquet(landing)
+    rows.where("txn_id % 3 > 0").write.mode("append").parquet(landing)
+    want = sorted(map(tuple, score(model, rows.where("dt >= '2024-04-26'"), FRAUD.features).select(*columns, "pred_score").distinct().collect()))
+    live = run("live")
+    assert set(first) < set(live) and live == want == run("all at once") == run("live")
