@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftloop.session import cut_lineage
 
@@ -99,11 +100,14 @@ def _search(held, with_text: bool):
             names = ["doc_id", "n_words", "spans", "items"]
             if with_text:
                 columns, names = [*columns, batch.column("text")], [*names, "text"]
+            if "row" in batch.schema.names:
+                columns, names = [*columns, batch.column("row")], [*names, "row"]
             yield pa.RecordBatch.from_arrays(columns, names)
     return search
 
 
-def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block: int = BLOCK) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block: int = BLOCK,
+                            carry: bool = False) -> DataFrame:
     """The benchmark items that each document holds windows of, and where.
 
     Words are compared in ASCII lower case without punctuation. A window is ``window``
@@ -111,12 +115,13 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
     has none. ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``. Returns one row for each row of ``docs``: ``doc_id``, ``n_words``, ``spans``
     (disjoint runs of words inside found windows; ``last`` is the word after the run) and
-    ``items`` (ids as text, sorted). Null texts hold nothing; items without id are left out.
+    ``items`` (ids as text, sorted); with ``carry`` also ``row``, the given row as a struct. Null texts hold nothing; items without id are left out.
     """
     spark = docs.sparkSession
     windows = cut_lineage(_windows(items, window), "windows")
     blocks = max(1, -(-windows.count() // block))
-    base = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    given = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if carry else []
+    base = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"), *given)
     state = base.select("*", F.expr("cast(array() as array<struct<first:int,last:int>>)").alias("spans"), F.expr("cast(array() as array<string>)").alias("items"))
     for number in range(blocks):
         rows = [(r["passage"].encode().split(), r["items"])
@@ -128,7 +133,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
             if rarest in holders:
                 index[rarest].append((words.index(rarest), words, ids))
         held, more = spark.sparkContext.broadcast(dict(index)), number < blocks - 1
-        state = state.mapInArrow(_search(held, more), _STATE + (", text binary" if more else ""))
+        schema = T.StructType([*T.DataType.fromDDL(_STATE + (", text binary" if more else "")), *base.schema.fields[2:]])
+        state = state.mapInArrow(_search(held, more), schema)
         if more:
             state = cut_lineage(state, "found")
             held.unpersist()

@@ -8,6 +8,7 @@ their mark, the cells of a table line up in columns, preformatted text keeps its
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure", "fieldset"}
 BLOCKS = SPACED | {"address", "article", "aside", "body", "caption", "dd", "details", "dialog", "div", "dt", "figcaption", "footer",
                    "form", "header", "hr", "html", "li", "main", "nav", "option", "section", "summary", "tr", "tbody", "thead", "tfoot"}
+FOREIGN = {"svg", "math"}
 CELLS = {"td", "th"}
 # A table with one of these in a cell lays out a page.
 LAYOUT = {"table", "h1", "h2", "h3", "h4", "h5", "h6", "article", "aside", "footer", "form", "header", "main", "nav", "section"}
@@ -39,10 +41,10 @@ WIDEST = 60
 class Element:
     """An open element: loose text, and finished blocks as (lines, blank lines around)."""
 
-    def __init__(self, tag: str, hidden: bool = False, exact: bool = False, span: int = 1):
-        self.tag, self.hidden, self.exact, self.span, self.number, self.layout = tag, hidden, exact, span, 1, False
+    def __init__(self, tag: str, hidden: bool = False, exact: bool = False, span: int = 1, down: int = 1):
+        self.tag, self.hidden, self.exact, self.span, self.down, self.number, self.layout = tag, hidden, exact, span, down, 1, False
         self.parts: list[str | tuple[list[str], int]] = []
-        self.rows: list[list[tuple[list[str], int]]] = []
+        self.rows: list[list[tuple[list[str], int, int]]] = []
 
     def lines(self) -> list[str]:
         out: list[str] = []
@@ -52,7 +54,10 @@ class Element:
         def flush() -> None:
             nonlocal gap
             text = "".join(loose)
-            found = [SPACE.sub(" ", line).strip(" ") for line in text.split("\v")]
+            if self.exact:
+                found = [line.rstrip() for line in text.replace("\r\n", "\n").replace("\v", "\n").strip("\n").split("\n")]
+            else:
+                found = [SPACE.sub(" ", line).strip(" ") for line in text.split("\v")]
             if any(found):
                 out.extend([""] * (gap if out else 0))
                 out.extend(found[:-1] if not found[-1] else found)
@@ -73,12 +78,30 @@ class Element:
         return out
 
 
-def _table(rows: list[list[tuple[list[str], int]]], layout: bool = False) -> list[str]:
+def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[list[tuple[list[str], int]]]:
+    """Rows of cells and their widths, with empty cells where one from a row above reaches down."""
+    out, reaching = [], {}
+    for row in rows:
+        cells, at, below = [], 0, {}
+        for lines, span, down in row:
+            while reaching.get(at):
+                cells.append(([], 1))
+                at += 1
+            cells.append((lines, span))
+            if down > 1:
+                below |= {column: down - 1 for column in range(at, at + span)}
+            at += span
+        out.append(cells)
+        reaching = {column: left - 1 for column, left in reaching.items() if left > 1} | below
+    return out
+
+
+def _table(rows: list[list[tuple[list[str], int, int]]], layout: bool = False) -> list[str]:
     """Rows of cells in columns, or all cells below each other if the table only lays out a page.
 
     Lines of over ``WIDEST`` characters don't widen their column; what follows in the row moves to the right.
     """
-    rows = [row for row in rows if any(lines for lines, _ in row)]
+    rows = [row for row in _aligned(rows) if any(lines for lines, _ in row)]
     if layout:
         return [line for row in rows for lines, _ in row for line in lines]
     widths: list[int] = []
@@ -107,8 +130,16 @@ class Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("html")]
+        self.count: Counter[str] = Counter()
+
+    def _push(self, element: Element) -> None:
+        self.open.append(element)
+        self.count[element.tag] += 1
 
     def _find(self, tags: set[str], stop: set[str]) -> int:
+        """Place of the nearest open element of ``tags`` that none of ``stop`` hides; 0 if there is none."""
+        if not any(map(self.count.__getitem__, tags)):
+            return 0
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
                 return depth
@@ -119,6 +150,7 @@ class Page(HTMLParser):
     def _close(self, depth: int) -> None:
         while depth and len(self.open) > depth:
             done, outer = self.open.pop(), self.open[-1]
+            self.count[done.tag] -= 1
             if done.hidden:
                 continue
             if done.tag in LAYOUT and self._find(CELLS, {"table", "caption"}):
@@ -126,15 +158,15 @@ class Page(HTMLParser):
             if done.tag in CELLS:
                 row = next((e for e in reversed(self.open) if e.tag in ("tr", "table")), outer)
                 row.rows = row.rows or [[]]
-                row.rows[-1].append((done.lines(), done.span))
+                row.rows[-1].append((done.lines(), done.span, done.down))
             elif done.tag == "tr":
                 table = next((e for e in reversed(self.open) if e.tag == "table"), None)
                 loose = done.lines()
                 if table is None:
                     outer.parts.append((loose + _table(done.rows), 0))
                 else:
-                    table.rows += [[(loose, 1)]] * bool(loose) + done.rows
-            elif done.tag in BLOCKS:
+                    table.rows += [[(loose, 1, 1)]] * bool(loose) + done.rows
+            elif done.tag in BLOCKS or (done.exact and not outer.exact):
                 lines = done.lines()
                 if done.tag == "table":
                     lines += _table(done.rows, done.layout)
@@ -142,7 +174,7 @@ class Page(HTMLParser):
                     mark = {"li": f"{done.number}. " if done.number else "- ", "dd": "  ", "blockquote": "> "}[done.tag]
                     rest = mark if done.tag == "blockquote" else " " * len(mark)
                     lines = [(rest if i else mark) + line if line else "" for i, line in enumerate(lines)]
-                nested = done.tag in ("ul", "ol") and any(e.tag == "li" for e in self.open)
+                nested = done.tag in ("ul", "ol") and self.count["li"] > 0
                 outer.parts.append((lines, int(done.tag in SPACED and not nested)))
             else:
                 outer.parts += done.parts
@@ -166,20 +198,22 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         if tag in CELLS and not self._find({"tr"}, {"table"}):
-            self.open.append(Element("tr", outer.hidden))
+            self._push(Element("tr", outer.hidden))
         hidden = outer.hidden or tag in HIDDEN or "hidden" in given or bool(UNSEEN.search(given.get("style") or ""))
-        span = given.get("colspan") or "1"
+        span, down = (min(int(n), 1000) if n.isdecimal() and int(n) else 1 for n in ((given.get(name) or "1").strip() for name in ("colspan", "rowspan")))
         exact = outer.exact or tag in ("pre", "textarea")
-        new = Element(tag, hidden, exact, min(int(span), 1000) if span.isdecimal() and int(span) else 1)
+        new = Element(tag, hidden, exact, span, down)
         if tag == "li":
             ordered = next((e for e in reversed(self.open) if e.tag in ("ul", "ol")), None)
             new.number = ordered.number if ordered and ordered.tag == "ol" else 0
             if ordered:
                 ordered.number += 1
-        self.open.append(new)
+        self._push(new)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        # Only drawings and formulas, and what is in them, can end with the tag that begins them.
+        if tag not in FOREIGN and not self._find(FOREIGN, set()):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in ("html", "body"):
@@ -191,11 +225,7 @@ class Page(HTMLParser):
         top = self.open[-1]
         if top.hidden:
             return
-        if top.exact:
-            lines = data.replace("\r\n", "\n").strip("\n").split("\n")
-            top.parts.append(([line.rstrip() for line in lines], 0))
-        else:
-            top.parts.append(data.replace("\v", " "))
+        top.parts.append(data if top.exact else data.replace("\v", " "))
 
 
 def page_text(html: str | None) -> str:

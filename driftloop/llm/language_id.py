@@ -125,12 +125,12 @@ def _document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 def fit_languages(labelled: DataFrame, sample: int = 400) -> LanguageModel:
     """Learn to tell the languages of ``labelled`` apart from its ``text`` and ``lang``.
 
-    About ``sample`` texts of each language train the weights, chosen by a hash of the text;
-    every labelled text counts towards document frequencies. Rows without language or without
+    About ``sample`` different texts of each language train the weights, chosen by a hash of the
+    text, however often texts repeat; every labelled text counts towards document frequencies. Rows without language or without
     a letter in their text are left out.
     """
     usable = labelled.select("text", "lang").where("lang is not null and text is not null").where(F.col("text").rlike(r"\p{L}"))
-    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros(BUCKETS), np.zeros((BUCKETS + 1, 0)), 1.0)
@@ -139,8 +139,8 @@ def fit_languages(labelled: DataFrame, sample: int = 400) -> LanguageModel:
 
     share: Column = F.lit(0)
     for language, size in sizes.items():
-        share = F.when(F.col("lang") == language, F.lit(min(1_000_000, 1_000_000 * sample // size + 1))).otherwise(share)
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+        share = F.when(F.col("lang") == language, F.lit(min(1_000_000, 1_000_000 * sample // max(1, size) + 1))).otherwise(share)
+    chosen = usable.withColumn("key", F.xxhash64("text")).where(F.pmod("key", F.lit(1_000_000)) < share).dropDuplicates(["lang", "key"])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +149,7 @@ def fit_languages(labelled: DataFrame, sample: int = 400) -> LanguageModel:
                 [batch.column("lang"), batch.column("key"), pa.array([at for at, _ in found], pa.list_(pa.int32())),
                  pa.array([counts for _, counts in found], pa.list_(pa.int64()))], ["lang", "key", "at", "counts"])
 
-    rows = chosen.select("lang", F.xxhash64("text").alias("key"), "text").mapInArrow(
+    rows = chosen.select("lang", "key", "text").mapInArrow(
         vectors, "lang string, key bigint, at array<int>, counts array<bigint>").toArrow().sort_by([("key", "ascending"), ("lang", "ascending")])
     found = []
     for at, counts in zip(rows.column("at"), rows.column("counts")):

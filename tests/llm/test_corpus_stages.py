@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on tables with missing ids, languages and repeated rows."""
 
-from corpus_pipeline import keep_known_languages, keep_one_of_near_duplicates
+from corpus_pipeline import drop_benchmark_leaks, keep_known_languages, keep_one_of_near_duplicates
+from driftloop.llm import language_id
 
 
 def test_one_row_of_each_group_stays(spark, texts):
@@ -15,3 +16,20 @@ def test_texts_stay_if_no_language_is_given(spark, texts):
     kept = keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert {(r["doc_id"], r["lang"]) for r in kept.collect()} == {(i, None) for i in [*range(8), None]}
+
+
+def test_leaks_are_judged_row_by_row(spark, texts, tmp_path):
+    passage = " ".join(f"w{i}" for i in range(12))
+    spark.createDataFrame([("b1", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = texts([(None, passage), (7, f"so {passage}"), (7, "clean text under the same id"), (None, None), (8, "clean")])
+    kept = drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert kept.schema == docs.schema
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == [(7, "clean text under the same id"), (8, "clean"), (None, None)]
+
+
+def test_repeated_texts_do_not_enlarge_the_language_sample(spark, monkeypatch):
+    seen, real = [], language_id.train
+    monkeypatch.setattr(language_id, "train", lambda vectors, labels, n: seen.append(len(vectors)) or real(vectors, labels, n))
+    rows = spark.range(6000).selectExpr("if(id < 5000, 'the same words over and over', concat('text number ', id)) as text", "if(id % 2 = 0, 'en', 'de') as lang")
+    language_id.fit_languages(rows, sample=50)
+    assert 40 < seen[0] < 160

@@ -1,6 +1,7 @@
 """Token counts against the vocabulary's own library, and the layout of web pages."""
 
 import os
+import time
 
 import tokenizers
 
@@ -43,3 +44,26 @@ def test_tables_keep_rows_with_long_cells():
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a", "old"), (2, None, None, None)], "page_id bigint, url string, html string, text string")
     assert [tuple(r) for r in extract_text(pages).collect()] == [(1, "u", "a"), (2, None, "")]
+
+
+def test_preformatted_text_keeps_its_lines_with_tags_inside():
+    assert page_text("<pre>x <b>y</b> z\n  <i>in</i>dent\n\nend</pre>after") == "x y z\n  indent\n\nend\n\nafter"
+    assert page_text("a<textarea> b\n  c</textarea>d") == "a\n b\n  c\nd"
+
+
+def test_cells_that_span_rows_keep_the_columns_below():
+    assert page_text("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g</table>") == "a  b  c\n   d  e\nf  g"
+    assert page_text("<table><tr><td>a<td rowspan=9>b<tr><td>c<tr><td>d<td>e</table>") == "a  b\nc\nd     e"
+
+
+def test_text_after_a_closed_drawing_stays():
+    assert page_text("a <svg/> b <svg><path/><text>no</text></svg> c <math/>d") == "a b c d"
+
+
+def test_deep_nesting_takes_linear_time():
+    """Twenty times the depth must not take four hundred times as long."""
+    def seconds(depth):
+        start = time.process_time()
+        assert page_text("<div>" * depth + "deep") == "deep"
+        return time.process_time() - start
+    assert seconds(40_000) < 100 * max(seconds(2000), 0.005)
