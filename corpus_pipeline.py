@@ -57,9 +57,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    leaks = find_benchmark_passages(docs, read_table(spark, base, "benchmark")).where("size(spans) > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a passage of a benchmark item; each row is judged by its own text."""
+    found = find_benchmark_passages(docs, read_table(spark, base, "benchmark"), carry=True)
+    return found.where("size(spans) = 0").select("row.*")
 
 
 def mix_sources_evenly(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
