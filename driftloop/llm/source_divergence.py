@@ -24,6 +24,8 @@ LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
 # Terms that one transducer holds; a larger vocabulary takes several, one after the other.
 BLOCK = 500_000
+# Parts into which the terms of each language are dealt.
+SPREAD = 64
 # Bytes of text that are streamed side by side.
 TOGETHER = 1 << 20
 # ASCII letters in lower case and all bytes of other characters; the rest separates terms.
@@ -147,7 +149,10 @@ def audit_sources(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_
     sources = totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("sources")).join(kept, "lang", "left")
     sources = cut_lineage(sources, "sources")
 
-    used = counts.groupBy("lang", "ordinal").agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("uses"), F.sum("n").alias("n")).join(sources, "lang")
+    used = counts.groupBy("lang", "ordinal").agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("uses"), F.sum("n").alias("n"))
+    # Most terms may be of one language: its sources are repeated, so that its terms meet them in many tasks.
+    repeated = sources.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))))
+    used = used.withColumn("part", F.col("ordinal") % SPREAD).join(repeated, ["lang", "part"])
     all_words = F.aggregate("sources", F.lit(0).cast("bigint"), lambda total, s: total + s["total"])
     used = used.select("lang", "ordinal", "sources", "uses", _share(F.col("n"), all_words, F.col("terms")).alias("common"), F.transform(
         "sources", lambda s: _share(F.coalesce(F.element_at("uses", s["source"]), F.lit(0).cast("bigint")), s["total"], F.col("terms"))).alias("shares"))
