@@ -20,6 +20,7 @@ from driftloop.operators.ordered import add_value_buckets, ordered_prefix
 from driftloop.session import cut_lineage
 
 BLOCK_ROWS = 512
+CELL_BLOCKS = 16
 FIT_ROWS = 100_000
 
 
@@ -96,12 +97,29 @@ def _best_per_query(n: int, exclude_same: bool):
     return run
 
 
-def _blocks(rows: DataFrame, ids: str, vecs: str) -> DataFrame:
-    """Pack the vectors of each cluster into blocks of about ``BLOCK_ROWS`` rows."""
-    sizes = rows.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_n"))
-    block = F.pmod(F.xxhash64("id", "vec"), F.col("_n")).alias("_block")
-    return (rows.join(sizes, "cluster").groupBy("cluster", block)
-            .agg(F.collect_list("id").alias(ids), F.flatten(F.collect_list("vec")).alias(vecs)).drop("_block"))
+def _block_pairs(queries: DataFrame, items: DataFrame) -> DataFrame:
+    """Every block of queries beside every block of items in its cluster.
+
+    Blocks hold about ``BLOCK_ROWS`` vectors. The pairs of a cluster form a grid, which is cut
+    into cells of ``CELL_BLOCKS`` blocks a side. The cell is the join key, so a cluster spreads
+    over more tasks the larger it is, and no task gets more than a few cells.
+    """
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
+
+    # One row per cluster; their centres are held by every task as well.
+    grid = F.broadcast(blocks(queries, "_across").join(blocks(items, "_down"), "cluster"))
+
+    def dealt(rows: DataFrame, own: str, other: str, ids: str, vecs: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id", "vec"), F.col(own)).alias("_block")
+        packed = (rows.join(grid, "cluster").groupBy("cluster", other, block)
+                  .agg(F.collect_list("id").alias(ids), F.flatten(F.collect_list("vec")).alias(vecs)))
+        cells = F.sequence(F.lit(0), F.ceil(F.col(other) / CELL_BLOCKS).cast("int") - 1)
+        return packed.select("cluster", F.floor(F.col("_block") / CELL_BLOCKS).cast("int").alias(own),
+                             F.explode(cells).alias(other), ids, vecs)
+
+    return dealt(queries, "_across", "_down", "qids", "qvecs").join(
+        dealt(items, "_down", "_across", "ids", "vecs"), ["cluster", "_across", "_down"])
 
 
 def _visits(shared, first: bool, most: int):
@@ -172,11 +190,10 @@ def top_n_by_dot(queries: DataFrame, items: DataFrame, n: int, exclude_same_id:
         return spark.createDataFrame([], "qid bigint, rank int, cid bigint, score double")
     shared = spark.sparkContext.broadcast((np.array([r["cluster"] for r in found]), np.array([r["centre"] for r in found]),
                                            np.array([r["radius"] for r in found])))
-    item_blocks = _blocks(items, "ids", "vecs")
     order = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
 
     def search(visits: DataFrame) -> DataFrame:
-        pairs = _blocks(visits, "qids", "qvecs").join(item_blocks, "cluster").select("qids", "qvecs", "ids", "vecs")
+        pairs = _block_pairs(visits, items).select("qids", "qvecs", "ids", "vecs")
         return pairs.mapInArrow(_best_per_query(n, exclude_same_id), "qid bigint, cid bigint, score double")
 
     def best(scored: DataFrame) -> DataFrame:

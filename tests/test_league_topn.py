@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from driftloop.operators import recommend
 from driftloop.operators.league import apply_series_runs, league_promote, league_record_prediction, league_retention
 from driftloop.operators.recommend import approx_top_n_by_dot, top_n_by_dot
 
@@ -74,6 +75,36 @@ def test_top_n_matches_numpy(spark, clusters):
         assert [c for _, c in sorted(got[q])] == order
 
 
+def test_one_large_cluster_spreads_over_cells(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(recommend, "CELL_BLOCKS", 2)
+    rnd = np.random.default_rng(2)
+
+    def rows(n):
+        return spark.createDataFrame([(i, rnd.normal(size=3).tolist(), 0) for i in range(n)], "id bigint, vec array<double>, cluster int")
+
+    most = []
+    for n in (60, 240):
+        cells = {}
+        for r in recommend._block_pairs(rows(50), rows(n)).collect():
+            cells.setdefault((r["_across"], r["_down"]), []).extend((q, i) for q in r["qids"] for i in r["ids"])
+        pairs = [pair for cell in cells.values() for pair in cell]
+        assert sorted(pairs) == [(q, i) for q in range(50) for i in range(n)]
+        most.append(max(map(len, cells.values())))
+    assert most[1] < 2 * most[0]
+
+
+def test_top_n_is_exact_when_all_items_are_alike(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(recommend, "CELL_BLOCKS", 2)
+    vecs = 5 + np.random.default_rng(3).normal(size=(150, 4)).round(2) / 100
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id bigint, vec array<double>")
+    got = {(r["qid"], r["rank"]): r["score"] for r in top_n_by_dot(df, df, 4).collect()}
+    best = -np.sort(-(vecs @ vecs.T), axis=1)[:, :4]
+    assert len(got) == 600
+    assert all(abs(got[q, k + 1] - best[q, k]) < 1e-9 for q in range(150) for k in range(4))
+
+
 def test_approx_top_n_recall(spark):
     rnd = np.random.default_rng(1)
     vecs = rnd.normal(size=(200, 16))
