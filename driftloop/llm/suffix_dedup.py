@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -243,6 +244,19 @@ def _cut(run: _Run, lists: _Lists) -> pa.RecordBatch:
         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, for the exchange that brings it to what is found out about it."""
+    pack = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        texts = pa.array([pack(text.as_buffer()) for text in batch.column("text")], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts], ["doc_id", "text"])
+
+
+def _unpacked(texts: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([unpack(text.as_buffer()) for text in texts], pa.binary())
+
+
 def _listed(name: str) -> Column:
     return F.collect_list(F.struct("at.start", "at.size")).alias(name)
 
@@ -263,14 +277,14 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
         def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             roll = RollingHash()
             for batch in batches:
-                for first, last, data, bounds in text_runs(batch.column("text")):
+                for first, last, data, bounds in text_runs(_unpacked(batch.column("text"))):
                     yield find(form(roll, data, bounds, length), _Lists(batch, first, last))
         return look
 
     base = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     leads = (base.where("doc_id is not null").groupBy(F.unhex(F.md5("text")).alias("copy")).agg(F.min("doc_id").alias("doc_id"))
              .select("doc_id").distinct().withColumn("leads", F.lit(True)))
-    texts = base.join(leads, "doc_id", "left")
+    texts = base.mapInArrow(_packed, "doc_id bigint, text binary").join(leads, "doc_id", "left")
 
     singles = (texts.mapInArrow(level(_anchors), "anchor bigint, doc_id bigint, n bigint")
                .groupBy("anchor").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
