@@ -6,11 +6,15 @@ challenger with the champion on the same validation rows and adds itself to the
 registry. A scoring run scores the run day with the production model, reports drift and
 records the prediction in the registry. Every output is written under the run's stamp,
 so rerunning a run replaces its own output and changes nothing else.
+
+Both kinds of run take a cleaning ``step`` of the caller's: a function of the imported rows that may
+change values and drop rows. Category codes and labels are formed after it.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -30,6 +34,7 @@ from driftloop.operators.models import BoostingParams, score, train_boosted_tree
 from driftloop.operators.prep import binarize_label, category_dictionary, encode_categories
 from driftloop.plans import fraud as fraud_plans
 from driftloop.plans.classification import check_pair, drift_pair_of_days
+from driftloop.plans.income import clean_records
 from driftloop.plans.registry import production_row, record_change, registry, run_home, snapshot_day
 from driftloop.plans.usecases import FRAUD, INCOME, ClassificationCase
 from driftloop.session import lake_root, ordered_buckets
@@ -40,6 +45,7 @@ from driftloop.sources.snapshots import query_to_dataset as run_import
 from driftloop.sources.tables import SCHEMAS, read_table, table_path
 
 USECASES = ("income", "fraud", "movies")
+Step = Callable[[DataFrame], DataFrame]
 RUN_HOUR = _dt.time(2, 0, 0)
 PRED_PATH = "lake.income.pred_20240430020000"
 PRED_JOB = "income-pred-20240430020000"
@@ -163,7 +169,7 @@ def save_model(spark: SparkSession, model: PipelineModel, dictionary: DataFrame
 
 
 def champion_model(spark: SparkSession, base: str, case: ClassificationCase, prod: dict | None,
-                   home: str) -> tuple[PipelineModel, DataFrame | None] | None:
+                   home: str, step: Step | None = None) -> tuple[PipelineModel, DataFrame | None] | None:
     """The model of a production row and the category codes it was trained on.
 
     Loaded from where the run that made it keeps its models, else refitted from its recorded training window (every labelled
@@ -176,6 +182,7 @@ def champion_model(spark: SparkSession, base: str, case: ClassificationCase, pro
         table = read_table(spark, base, case.table)
         last_day = training_day(prod["src_run_dt"].date())
         rows = table.where(F.col(case.date_col) <= F.lit(last_day)).drop(*case.excluded)
+        rows = step(rows) if step else rows
         dictionary = None
         if case.categorical:
             dictionary = category_dictionary(rows, case.categorical).select("column_name", "value", "code")
@@ -187,6 +194,16 @@ def champion_model(spark: SparkSession, base: str, case: ClassificationCase, pro
     return PipelineModel.load(path), spark.read.parquet(f"{path}-categories") if case.categorical else None
 
 
+def fit_and_save(spark: SparkSession, case: ClassificationCase, balanced: DataFrame, validation: DataFrame,
+                 dictionary: DataFrame | None, path: str) -> PipelineModel:
+    """Train on balanced rows, stopping by the validation rows, and store the model with its category codes."""
+    fit_rows = (balanced.select(*case.features, "label", F.lit(False).alias("is_validation"))
+                .unionByName(validation.select(*case.features, "label", F.lit(True).alias("is_validation"))))
+    model = train_boosted_trees(fit_rows, case.features, "label", "is_validation", params_for(case))
+    save_model(spark, model, dictionary, path)
+    return model
+
+
 def own_codes(case: ClassificationCase, rows: DataFrame, dictionary: DataFrame | None) -> DataFrame | None:
     """A model's category codes, followed by new codes for values it has not seen."""
     if dictionary is None:
@@ -210,7 +227,8 @@ def write_reports(spark: SparkSession, base: str, case: ClassificationCase, day:
 # ------------------------------------------------------------------ jobs
 
 def classification_train_job(spark: SparkSession, base: str, case: ClassificationCase,
-                             run_date: str | None = None, home: str | None = None) -> DataFrame:
+                             run_date: str | None = None, home: str | None = None,
+                             step: Step | None = None) -> DataFrame:
     """Train on drift, compare with the champion, update the registry.
 
     The run sees the registry and models that older runs left under ``home``.
@@ -221,6 +239,7 @@ def classification_train_job(spark: SparkSession, base: str, case: Classificatio
     schema = SCHEMAS[case.table]
     table = spark.read.schema(schema).parquet(table_path(base, case.table))
     day = scan_daily_partition(table, training_day(run_date), case.excluded, case.date_col)
+    day = step(day) if step else day
     if case.usecase == FRAUD.usecase:
         day = day.where(F.col("Class").isNotNull())
 
@@ -248,12 +267,8 @@ def classification_train_job(spark: SparkSession, base: str, case: Classificatio
         return league.where(F.col("usecase") == case.usecase).select(
             "usecase", "src_run_dt", "tag", "model_path", "train_bq_path")
 
-    fit_rows = (balanced.select(*case.features, "label", F.lit(False).alias("is_validation"))
-                .unionByName(validation.select(*case.features, "label", F.lit(True).alias("is_validation"))))
-    model = train_boosted_trees(fit_rows, case.features, "label", "is_validation", params_for(case))
-    model_path = f"models/{case.usecase}/{s}/model"
-    save_model(spark, model, dictionary, f"{home}/{model_path}")
-    champion = champion_model(spark, base, case, prod, home)
+    model = fit_and_save(spark, case, balanced, validation, dictionary, f"{home}/models/{case.usecase}/{s}/model")
+    champion = champion_model(spark, base, case, prod, home, step)
     scored = score(model, validation, case.features).select(F.lit("challenger").alias("role"), "pred_score",
                                                              "label")
     if champion is not None:
@@ -271,16 +286,18 @@ def classification_train_job(spark: SparkSession, base: str, case: Classificatio
 
 
 def classification_predict_job(spark: SparkSession, base: str, case: ClassificationCase,
-                               run_date: str | None = None, home: str | None = None) -> DataFrame:
+                               run_date: str | None = None, home: str | None = None,
+                               step: Step | None = None) -> DataFrame:
     """Score the run day with the production model; drift is reported, never gating."""
     run_date, home = run_date or case.run_date, home or run_home(spark, base)
     ts = run_time(run_date)
     s = stamp(ts)
     table = spark.read.schema(SCHEMAS[case.table]).parquet(table_path(base, case.table))
     day = scan_daily_partition(table, _dt.date.fromisoformat(run_date), case.excluded, case.date_col)
+    day = step(day) if step else day
     league = registry(spark, base, home, s)
     prod = production_row(league, case.usecase)
-    champion = champion_model(spark, base, case, prod, home)
+    champion = champion_model(spark, base, case, prod, home, step)
     if champion is None:
         raise ValueError(f"no production model for {case.usecase}")
     model, codes = champion
@@ -314,6 +331,32 @@ def income_backfill_job(spark: SparkSession, base: str, first: str = "2024-04-24
                                        "champion_after timestamp_ntz")
 
 
+def income_own_step_job(spark: SparkSession, base: str, step: Step = clean_records, run_date: str = INCOME.run_date) -> DataFrame:
+    """Train the income classifier and score the next day's records, both cleaned by the caller's ``step``.
+
+    Trains whether or not the data drifted and leaves the registry alone, to try out a step before the daily
+    runs take it. The model is stored with its category codes, and scoring reads both from there. A scored
+    record without a bracket has no label.
+    """
+    s, home = stamp(run_time(run_date)), f"{run_home(spark, base)}/own-step"
+    table = read_table(spark, base, INCOME.table)
+    train_day, day = (step(scan_daily_partition(table, date, INCOME.excluded, INCOME.date_col))
+                      for date in (training_day(run_date), _dt.date.fromisoformat(run_date)))
+    dictionary = category_dictionary(train_day, INCOME.categorical)
+    write_version(spark, dictionary, f"{home}/dictionaries", s)
+    dictionary = spark.read.parquet(f"{home}/dictionaries/version={s}").select("column_name", "value", "code")
+    prepared = publish(spark, split_rows(prepare(INCOME, train_day, dictionary), INCOME.id_col, INCOME.seed, INCOME.train_size),
+                       f"{home}/prepared", s)
+    balanced = publish(spark, balance(spark, INCOME, prepared.where(F.col("split") == "train")), f"{home}/balanced", s)
+    path = f"{home}/models/{s}"
+    fit_and_save(spark, INCOME, balanced, prepared.where(F.col("split") == "validation"), dictionary, path)
+
+    model, codes = PipelineModel.load(path), spark.read.parquet(f"{path}-categories")
+    rows = prepare(INCOME, day, own_codes(INCOME, day, codes))
+    label = F.when(F.col(INCOME.label_col).isNotNull(), F.col("label")).cast("int").alias("label")
+    return score(model, rows, INCOME.features).select(INCOME.id_col, label, "pred_score")
+
+
 def income_train_job(spark: SparkSession, base: str) -> DataFrame:
     """Daily income training run; returns the income registry rows after the run."""
     return classification_train_job(spark, base, INCOME)

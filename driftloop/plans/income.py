@@ -116,14 +116,18 @@ def class_distribution(spark: SparkSession, base: str) -> DataFrame:
     return raw.unionByName(balanced)
 
 
-def tidy_records(rows: DataFrame) -> DataFrame:
+def clean_records(rows: DataFrame) -> DataFrame:
     """A cleaning step for income records: spaces and the final '.' of the bracket go, '?' is
-    missing, and one row is kept per record with a bracket."""
+    missing, and one row is kept per record."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     trimmed = rows.withColumns({c: F.nullif(F.trim(c), F.lit("?")) for c in texts})
     bracket = F.regexp_replace(INCOME.label_col, r"\.\z", "")
-    return (trimmed.withColumn(INCOME.label_col, bracket).where(F.col(INCOME.label_col).isNotNull())
-            .dropDuplicates([INCOME.id_col]))
+    return trimmed.withColumn(INCOME.label_col, bracket).dropDuplicates([INCOME.id_col])
+
+
+def tidy_records(rows: DataFrame) -> DataFrame:
+    """The records with a bracket after ``clean_records``."""
+    return clean_records(rows).where(F.col(INCOME.label_col).isNotNull())
 
 
 def prepare_with_user_step(spark: SparkSession, base: str,

@@ -61,12 +61,13 @@ def standardize(spark: SparkSession, base: str) -> DataFrame:
     return zscore(window, ["timestamp"], suffix="_z")
 
 
-def id_vocabulary(spark: SparkSession, base: str) -> DataFrame:
+def id_vocabulary(spark: SparkSession, base: str, train: DataFrame | None = None) -> DataFrame:
     """Dense indices 1..n for catalog titles and training users; 0 is the unknown slot."""
+    train = train if train is not None else train_part(spark, base)
     buckets = ordered_buckets(spark)
     items = dense_index(catalog(spark, base), "movie_title", 1, buckets).select(
         F.lit("item").alias("kind"), F.col("movie_title").alias("id"), "idx")
-    users = dense_index(train_part(spark, base).select("user_id"), "user_id", 1, buckets).select(
+    users = dense_index(train.select("user_id"), "user_id", 1, buckets).select(
         F.lit("user").alias("kind"), F.col("user_id").alias("id"), "idx")
     return items.unionByName(users)
 
