@@ -74,9 +74,13 @@ def _variants(width: int, within: str = "bits") -> Column:
 
 
 def _pairs(rows: DataFrame, keys: list[str], distance: int) -> DataFrame:
-    """Pairs of fingerprints that share all keys and differ in ``distance`` bits at most."""
+    """Pairs of fingerprints that share all keys and differ in ``distance`` bits at most.
+
+    Both sides are sorted and merged: sizes are estimated before the variants are made, so one side
+    would seem small enough to pass through the driver.
+    """
     one, two = rows.select(*keys, F.col("bits").alias("one")), rows.select(*keys, F.col("bits").alias("two"))
-    return one.join(two, keys).where(F.col("one") < F.col("two")).where(
+    return one.hint("merge").join(two, keys).where(F.col("one") < F.col("two")).where(
         F.bit_count(F.col("one").bitwiseXOR(F.col("two"))) <= distance).select("one", "two")
 
 
@@ -90,7 +94,7 @@ def near_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
     while 2 * segments <= distance:
         segments *= 2
     width = BITS // segments
-    rows = prints.select("bits", F.explode(_variants(width)).alias("v")).select("bits", "v.bit", "v.rest")
+    rows = prints.select("bits").select("bits", F.explode(_variants(width)).alias("v")).select("bits", "v.bit", "v.rest")
     crowds = cut_lineage(rows.groupBy("bit", "rest").count().where(F.col("count") > CROWD).select("bit", "rest"), "crowds")
     if crowds.isEmpty():
         return _pairs(rows, ["bit", "rest"], distance).distinct()

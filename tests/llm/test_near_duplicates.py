@@ -39,6 +39,12 @@ def test_groups_equal_all_comparisons(texts, monkeypatch, crowd):
     assert 1 < len(set(roots.values())) < len(rows)
 
 
+def test_variants_do_not_pass_through_the_driver(spark):
+    pairs = simhash.near_pairs(spark.createDataFrame([(0,), (1,), (255,)], "bits bigint"))
+    assert [tuple(r) for r in pairs.collect()] == [(0, 1)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_table(texts):
     assert simhash.near_duplicates(texts([])).collect() == []
 
