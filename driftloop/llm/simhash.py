@@ -94,7 +94,9 @@ def near_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
     while 2 * segments <= distance:
         segments *= 2
     width = BITS // segments
-    rows = prints.select("bits").select("bits", F.explode(_variants(width)).alias("v")).select("bits", "v.bit", "v.rest")
+    # Each fingerprint becomes BITS rows, so even a few megabytes of them are dealt to all tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = prints.select("bits").repartition(tasks).select("bits", F.explode(_variants(width)).alias("v")).select("bits", "v.bit", "v.rest")
     crowds = cut_lineage(rows.groupBy("bit", "rest").count().where(F.col("count") > CROWD).select("bit", "rest"), "crowds")
     if crowds.isEmpty():
         return _pairs(rows, ["bit", "rest"], distance).distinct()
