@@ -1,8 +1,10 @@
 """Registry updates and top-N retrieval."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from driftloop.operators import recommend
@@ -105,6 +107,16 @@ def test_top_n_is_exact_when_all_items_are_alike(spark, monkeypatch):
     assert all(abs(got[q, k + 1] - best[q, k]) < 1e-9 for q in range(150) for k in range(4))
 
 
+def test_visits_leave_in_small_tables(monkeypatch):
+    monkeypatch.setattr(recommend, "VISITS_TOGETHER", 10)
+    rnd = np.random.default_rng(4)
+    shared = SimpleNamespace(value=(np.arange(9), rnd.normal(size=(9, 3)), np.ones(9)))
+    rows = pd.DataFrame({"id": range(20), "vec": list(rnd.normal(size=(20, 3))), "least": np.nan})
+    tables = list(recommend._visits(shared, False, 9)(iter([rows])))
+    assert max(map(len, tables)) <= 10
+    assert len(pd.concat(tables)[["id", "cluster"]].drop_duplicates()) == 20 * 8
+
+
 def test_approx_top_n_recall(spark):
     rnd = np.random.default_rng(1)
     vecs = rnd.normal(size=(200, 16))
