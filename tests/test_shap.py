@@ -2,11 +2,12 @@
 
 import itertools
 import math
+import time
 
 import numpy as np
 import pytest
 
-from driftloop.operators.shap import Tree, ensemble_shap
+from driftloop.operators.shap import Tree, ensemble_shap, ensemble_shap_rows
 
 
 def _small_tree():
@@ -59,6 +60,28 @@ def test_weighted_trees_add_up_to_the_margin():
     assert phi.sum() + base == pytest.approx(1.1 * tree.predict(x))
 
 
+def _deep_tree(depth, n_features, rnd):
+    """A full tree whose paths meet features more than once."""
+    inner, size = 2 ** depth - 1, 2 ** (depth + 1) - 1
+    left = [2 * j + 1 if j < inner else -1 for j in range(size)]
+    cover = np.ones(size)
+    cover[inner:] = rnd.integers(1, 9, size - inner)
+    for j in reversed(range(inner)):
+        cover[j] = cover[2 * j + 1] + cover[2 * j + 2]
+    return Tree(left, [j + 1 if j > 0 else -1 for j in left], rnd.integers(0, n_features, size), rnd.normal(size=size), rnd.normal(size=size), cover)
+
+
+def test_many_rows_of_a_deep_tree_at_once():
+    rnd = np.random.default_rng(0)
+    tree, x = _deep_tree(5, 4, rnd), rnd.normal(size=(6, 4))
+    phi, base, margins = ensemble_shap_rows([(1.0, tree)], x, 4)
+    assert phi == pytest.approx(np.array([_brute_force(tree, row, 4) for row in x]), abs=1e-9)
+    assert margins == pytest.approx([tree.predict(row) for row in x])
+    began = time.process_time()
+    ensemble_shap_rows([(0.1, _deep_tree(8, 10, rnd))] * 5, rnd.normal(size=(2000, 10)), 10)
+    assert time.process_time() - began < 60
+
+
 def test_contributions_of_the_trained_classifier_add_up(spark, sf001):
     from pyspark.sql import functions as F
 
