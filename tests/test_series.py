@@ -1,10 +1,14 @@
 """Series cleaning, gap filling and error measures on small hand-made series."""
 
 import datetime as dt
+import itertools
+import timeit
 
+import numpy as np
 import pytest
 
 from driftloop.operators import series as S
+from driftloop.operators.forecasters import holt_winters
 
 
 def ts(day):
@@ -69,3 +73,25 @@ def test_monthly_grid_ignores_other_days(spark):
                                  "sku string, ts timestamp_ntz, value double")
     got = S.interpolate_series(S.regularize_series(rows, dt.date(2024, 4, 2), "month")).orderBy("ts").collect()
     assert [(r["ts"].month, r["value"]) for r in got] == [(1, 0.0), (2, 31.0), (3, 60.0), (4, 60.0)]
+
+
+def _smoothed(y, alpha, beta, gamma, horizon, m=7):
+    """One pass of additive smoothing: its squared errors and forecasts."""
+    level, trend, season, sse = y[:m].mean(), (y[m:2 * m].mean() - y[:m].mean()) / m, list(y[:m] - y[:m].mean()), 0.0
+    for t, value in enumerate(y):
+        error = value - (level + trend + season[t % m])
+        sse += error * error
+        new = alpha * (value - season[t % m]) + (1 - alpha) * (level + trend)
+        trend = beta * (new - level) + (1 - beta) * trend
+        season[t % m] = gamma * (value - new) + (1 - gamma) * season[t % m]
+        level = new
+    return sse, [level + (h + 1) * trend + season[(len(y) + h) % m] for h in range(horizon)]
+
+
+def test_all_smoothing_weights_are_tried_in_few_passes():
+    y = 1000 + np.cumsum(np.random.default_rng(5).normal(0, 10, 290)) + 50 * np.sin(np.arange(290) * 2 * np.pi / 7)
+    choices = list(itertools.product((0.1, 0.3, 0.5, 0.7, 0.9), (0.01, 0.05, 0.15), (0.05, 0.2, 0.4)))
+    best = min((_smoothed(y, *weights, 30) for weights in choices), key=lambda found: found[0])
+    np.testing.assert_allclose(holt_winters(y, 30), best[1], rtol=1e-12)
+    one, all_ = (min(timeit.repeat(fit, number=3, repeat=7)) for fit in (lambda: _smoothed(y, 0.1, 0.01, 0.05, 30), lambda: holt_winters(y, 30)))
+    assert all_ < len(choices) / 2 * one
