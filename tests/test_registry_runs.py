@@ -7,7 +7,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from driftloop.operators.classify import roc_auc
-from driftloop.operators.models import BoostingParams, boost_with_patience, last_and_best_round, score
+from driftloop.operators.models import BoostingParams, boost_with_patience, last_and_best_round, score, tasks_for
 from driftloop.plans import classification_jobs as jobs
 from driftloop.plans.income import prepare_with_user_step, tidy_records
 from driftloop.plans.registry import LEAGUE, production_row, record_change, registry
@@ -111,3 +111,7 @@ def test_cleaning_step_runs_before_the_label(spark, sf001):
     assert rows_of(tidy_records(rows)) == [(1, "a  b", ">50K"), (2, None, "<=50K")]
     none = prepare_with_user_step(spark, sf001, lambda day: day.where("false"))
     assert none.columns == ["record_id", *INCOME.features, "label"] and none.count() == 0
+
+
+def test_boosting_jobs_do_not_get_more_tasks_than_cores_until_these_are_full():
+    assert [tasks_for(rows, 12) for rows in (0, 9_000, 50_000, 6_000_000, 50_000_000)] == [1, 1, 5, 12, 50]
