@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from driftloop.operators import recommend
@@ -124,3 +125,15 @@ def test_approx_top_n_recall(spark):
     exact = {(r["qid"], r["cid"]) for r in top_n_by_dot(df, df, 5, True).collect()}
     approx = {(r["qid"], r["cid"]) for r in approx_top_n_by_dot(df, df, 5, True).collect()}
     assert len(exact & approx) / len(exact) >= 0.9
+
+
+def test_search_task_keeps_the_best_of_all_its_blocks():
+    rnd = np.random.default_rng(5)
+    queries, items = rnd.normal(size=(6, 3)), rnd.normal(size=(200, 3)).round(1)
+    rows = [{"qids": list(range(6)), "qvecs": queries.ravel().tolist(), "least": [-np.inf] * 6,
+             "ids": list(range(at, at + 20)), "vecs": items[at:at + 20].ravel().tolist()} for at in range(0, 200, 20)]
+    found = pa.Table.from_batches(recommend._best_per_query(4, False)(iter(pa.Table.from_pylist(rows).to_batches(3)))).to_pandas()
+    assert len(found) == 6 * 4
+    for q, of_query in found.groupby("qid"):
+        scores = items @ queries[q]
+        assert list(of_query["cid"]) == sorted(range(200), key=lambda i: (-scores[i], i))[:4]
