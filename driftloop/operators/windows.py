@@ -1,22 +1,21 @@
 """Window forecasters pooled over all series.
 
-Each series is min-max scaled by its own training values. Training windows (``n_in``
-past values mapped to the ``n_out`` next ones) come from ``lag``/``lead`` over the series
-window, so they are built in the JVM in parallel per series. One linear map per output
-step is fitted over the windows of every series with MLlib's normal-equation solver,
-which sums the Gram matrix across partitions. The coefficients (``n_out`` rows of at
+Each series is min-max scaled by its own training values. One linear map per output step is
+fitted over the training windows (``n_in`` past values mapped to the ``n_out`` next ones) of every
+series, by normal equations: each task sums the products of its windows' values, so the windows
+themselves are never stored or sent. The coefficients (``n_out`` rows of at
 most a few dozen numbers) are broadcast, and each series is rolled forward ``n_out``
 days at a time in a grouped pandas function, feeding forecasts back as inputs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,37 +51,55 @@ def scaled_train(split: DataFrame) -> DataFrame:
     return rows.withColumn("scaled", scaled)
 
 
+def window_sums(n_in: int, n_out: int, multirate: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A mapInArrow body: products of all pairs of columns, summed over the windows of a task's series.
+
+    The columns are a one, the inputs and the outputs. Windows with a missing value are left out.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            lists = batch.column(0)
+            flat, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
+            for values in np.split(flat.astype(float), ends[:-1]):
+                if len(values) < n_in + n_out:
+                    continue
+                windows = np.lib.stride_tricks.sliding_window_view(values, n_in + n_out)
+                windows = windows[np.isfinite(windows).all(axis=1)]
+                past = windows[:, :n_in]
+                more = [part(past[:, -r:], axis=1)[:, None] for part in (np.mean, np.max) for r in RATES] if multirate else []
+                table = np.hstack([np.ones((len(windows), 1)), past, *more, windows[:, n_in:]])
+                total = table.T @ table + (0 if total is None else total)
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], ["sums"])
+
+    return run
+
+
 def fit_pooled(scaled: DataFrame, n_in: int, n_out: int, multirate: bool, reg: float = 1e-3) -> np.ndarray | None:
     """Coefficients ``(n_out, 1 + n_features)``: intercept first, one row per output step.
 
-    None if no series has a full window to learn from; such a model forecasts nothing.
+    None if no series has a full window to learn from; such a model forecasts nothing. One pass over
+    the series serves all output steps. The penalty ``reg`` is relative to the spread of an output,
+    as in MLlib's linear regression.
     """
-    order = Window.partitionBy("sku").orderBy("ts")
-    inputs = F.array(*[F.lag("scaled", k).over(order) for k in range(n_in - 1, 0, -1)], F.col("scaled"))
-    outputs = [F.lead("scaled", j).over(order).alias(f"y{j}") for j in range(1, n_out + 1)]
-    windows = scaled.select(inputs.alias("x"), *outputs)
-    windows = windows.where(F.forall("x", lambda v: v.isNotNull()) & F.col(f"y{n_out}").isNotNull())
-    feats = [F.col("x")[i].alias(f"x{i}") for i in range(n_in)]
-    if multirate:
-        for r in RATES:
-            tail = F.slice("x", n_in - r + 1, r) if r <= n_in else F.col("x")
-            feats.append((F.aggregate(tail, F.lit(0.0), lambda a, v: a + v) / F.size(tail)).alias(f"avg{r}"))
-        for r in RATES:
-            tail = F.slice("x", n_in - r + 1, r) if r <= n_in else F.col("x")
-            feats.append(F.array_max(tail).alias(f"max{r}"))
-    table = windows.select(*feats, *[f"y{j}" for j in range(1, n_out + 1)])
-    names = [c for c in table.columns if not c.startswith("y")]
-    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(table).persist()
-    if assembled.isEmpty():
-        assembled.unpersist()
+    series = scaled.groupBy("sku").agg(F.sort_array(F.collect_list(F.struct("ts", "scaled"))).alias("points")).select("points.scaled")
+    sums = [np.array(r["sums"]) for r in series.mapInArrow(window_sums(n_in, n_out, multirate), "sums array<double>").collect()]
+    total = sum(sums) if sums else np.zeros(1)
+    if total[0] == 0:
         return None
-    coefs = []
-    for j in range(1, n_out + 1):
-        model = LinearRegression(featuresCol="features", labelCol=f"y{j}", solver="normal", regParam=reg,
-                                 elasticNetParam=0.0, standardization=False).fit(assembled)
-        coefs.append(np.r_[model.intercept, model.coefficients.toArray()])
-    assembled.unpersist()
-    return np.array(coefs)
+    size = math.isqrt(len(total))
+    moments = total.reshape(size, size) / total[0]
+    means = moments[0, 1:]
+    spread = moments[1:, 1:] - np.outer(means, means)
+    n = size - 1 - n_out
+    coefs = np.zeros((n_out, 1 + n))
+    for j, output in enumerate(range(n, n + n_out)):
+        deviation = math.sqrt(max(spread[output, output], 0.0))
+        if deviation > 1e-9:
+            coefs[j, 1:] = np.linalg.solve(spread[:n, :n] + reg / deviation * np.eye(n), spread[:n, output])
+        coefs[j, 0] = means[output] - coefs[j, 1:] @ means[:n]
+    return coefs
 
 
 def roll_forward(shared, n_in: int, n_out: int, multirate: bool, project: np.ndarray | None,
